@@ -29,3 +29,14 @@ def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned listings with every numeric and text feature (lazy plan)."""
     return featurize(cleaned(spark, data_dir))
+
+
+def model_table_checkpointed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model table written once to the shared checkpoint folder.
+
+    Model fitting reads its input many times (one pass per tree level); the
+    checkpoint cuts the cleaning plan out of every pass and survives the
+    loss of executors.
+    """
+    from lotwise.session import cut_lineage
+    return cut_lineage(model_table(spark, data_dir))
