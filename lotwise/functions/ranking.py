@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,11 +40,13 @@ def exact_rank(df: DataFrame, order_hex: str, partition_cols=(), rank_col: str =
     Partition columns must not be null.
     """
     pcols = list(partition_cols)
-    n = df.count()
+    # the input feeds a count, the ranking window and the bucket counts: compute it once
+    src = df.persist(StorageLevel.MEMORY_AND_DISK)
+    n = src.count()
     buckets = max(1, math.ceil(n / rows_per_bucket))
     b = "_rank_bucket"
-    with_bucket = df.withColumn(b, F.least(F.floor(unit_from_hex(F.col(order_hex)) * buckets),
-                                           F.lit(buckets - 1)).cast("int"))
+    with_bucket = src.withColumn(b, F.least(F.floor(unit_from_hex(F.col(order_hex)) * buckets),
+                                            F.lit(buckets - 1)).cast("int"))
     within = Window.partitionBy(*pcols, b).orderBy(F.col(order_hex))
     ranked = with_bucket.withColumn("_rank_in_bucket", F.row_number().over(within))
     counts = with_bucket.groupBy(*pcols, b).agg(F.count(F.lit(1)).alias("_bucket_rows"))

@@ -9,6 +9,7 @@ validation share.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,6 +54,7 @@ def stratified_split(df: DataFrame, test_size: float = 0.2, val_share: float = 0
     """
     s = add_price_strata(df, price_col)
     s = _quota_flag(s, f"{seed}", test_size, ["stratum"], "_is_test", key)
+    s = s.persist(StorageLevel.MEMORY_AND_DISK)
     rest = s.filter(~F.col("_is_test"))
     rest = _quota_flag(rest, f"{seed}:validation", val_share, ["stratum"], "_is_val", key)
     test = s.filter(F.col("_is_test")).withColumn("split", F.lit("test"))
