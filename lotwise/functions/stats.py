@@ -56,4 +56,5 @@ def mean_bool(cond: Column) -> Column:
 
 
 def count_if(cond: Column) -> Column:
-    return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
+    """Rows where ``cond`` is true (0 on empty input)."""
+    return F.coalesce(F.sum(F.when(cond, 1).otherwise(0)), F.lit(0)).cast("long")

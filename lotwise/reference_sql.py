@@ -4,6 +4,7 @@ Each text runs over views named vehicle_posts, price_scores and region_sites.
 """
 
 from lotwise.operators import clean, features_sql, ingest_sql, market_sql, profile_sql, scores_sql
+from lotwise.streaming.daily_counts import DAILY_POST_COUNTS_SQL
 
 
 def reference_sql() -> dict[str, str]:
@@ -12,6 +13,7 @@ def reference_sql() -> dict[str, str]:
         "incremental_listing_upsert": "WITH " + clean.CLEANED_SQL_CTE
         + "\nSELECT id, price, year, manufacturer, model, odometer, VIN, posting_date FROM cleaned",
         "cleaning_funnel": clean.CLEANING_FUNNEL_SQL,
+        "streaming_daily_post_counts": DAILY_POST_COUNTS_SQL,
         "listing_features": features_sql.LISTING_FEATURES_SQL,
         "description_keyword_features": features_sql.DESCRIPTION_KEYWORD_FEATURES_SQL,
         "raw_parse_quarantine": ingest_sql.RAW_PARSE_QUARANTINE_SQL,

@@ -65,3 +65,16 @@ def final_counts(spark: SparkSession, updates_dir: str) -> DataFrame:
     latest = Window.partitionBy("day", "state").orderBy(F.desc("batch_id"))
     return (rows.withColumn("_r", F.row_number().over(latest)).filter(F.col("_r") == 1)
             .select("day", "state", F.col("posts").cast("long"), "median_price"))
+
+
+# Reference SQL (DuckDB) stating the final table of the stream over a view ``vehicle_posts``.
+def _reference_sql() -> str:
+    from lotwise.operators.clean import PARSED_POSTS_SQL_CTE
+    return "WITH " + PARSED_POSTS_SQL_CTE + """,
+d AS (SELECT DISTINCT ON (id) id, posting_date, state, price FROM parsed WHERE posting_date IS NOT NULL)
+SELECT CAST(posting_date AS DATE) AS day, state, count(*) AS posts,
+       median(CASE WHEN price BETWEEN 500 AND 150000 THEN price END) AS median_price
+FROM d GROUP BY 1, 2"""
+
+
+DAILY_POST_COUNTS_SQL = _reference_sql()
