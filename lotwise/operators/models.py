@@ -26,7 +26,7 @@ class BoostingParams:
 
     max_rounds: int = 3000
     step_size: float = 0.1
-    max_depth: int = 6
+    max_depth: int = 4
     min_rows_per_leaf: int = 30
     subsample: float = 0.8
     feature_fraction: float = 0.8
@@ -57,19 +57,72 @@ def fit_forest(train: DataFrame, n_trees: int = 300, max_depth: int = 20, min_ro
                                  checkpointInterval=10).fit(train)
 
 
+class BoostedModel:
+    """Boosted trees on top of an initial linear estimate: pred = linear(x) + sum of trees(x).
+
+    Starting the boosting from a linear fit (instead of a constant) lets the
+    trees spend their rounds on the non-linear remainder; the trees are
+    stopped early on a carve-out of the training rows.
+    """
+
+    def __init__(self, base, trees, features_col: str = "features"):
+        self.base, self.trees, self.features_col = base, trees, features_col
+
+    @property
+    def getNumTrees(self) -> int:
+        return int(self.trees.getNumTrees)
+
+    @property
+    def featureImportances(self):
+        return self.trees.featureImportances
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        with_base = self.base.transform(df).withColumnRenamed("pred", "_base_pred")
+        out = self.trees.transform(with_base).withColumnRenamed("pred", "_tree_pred")
+        return out.withColumn("pred", F.col("_base_pred") + F.col("_tree_pred")).drop("_base_pred", "_tree_pred")
+
+    def write(self):
+        return _BoostedWriter(self)
+
+
+class _BoostedWriter:
+    def __init__(self, model):
+        self.model, self._overwrite = model, False
+
+    def overwrite(self):
+        self._overwrite = True
+        return self
+
+    def save(self, path: str) -> None:
+        base, trees = self.model.base.write(), self.model.trees.write()
+        if self._overwrite:
+            base, trees = base.overwrite(), trees.overwrite()
+        base.save(f"{path}/linear_base")
+        trees.save(f"{path}/trees")
+
+
 def fit_boosted(train: DataFrame, params: BoostingParams = BoostingParams(), features_col: str = "features",
-                key: str = "id"):
-    """Gradient-boosted trees stopped early on a hash-chosen carve-out of ``train``."""
+                key: str = "id", linear_base: bool = True):
+    """Gradient-boosted trees stopped early on a hash-chosen carve-out of ``train``.
+
+    With ``linear_base`` the boosting starts from a least-squares fit on the
+    non-carved rows (see ``BoostedModel``); otherwise from a constant.
+    """
     ensure_checkpoint_dir(train.sparkSession)
     carve = unit_from_hex(md5_key(key, f"{params.seed}:carve")) < params.carve_share
     data = train.withColumn("_carve", carve)
+    base = None
+    if linear_base:
+        base = fit_linear(data.filter(~F.col("_carve")), features_col)
+        data = base.transform(data).withColumn("label", F.col("label") - F.col("pred")).drop("pred")
     gbt = GBTRegressor(featuresCol=features_col, labelCol="label", predictionCol="pred",
                        maxIter=params.max_rounds, stepSize=params.step_size, maxDepth=params.max_depth,
                        minInstancesPerNode=params.min_rows_per_leaf, subsamplingRate=params.subsample,
                        featureSubsetStrategy=str(params.feature_fraction), lossType=params.loss,
                        validationIndicatorCol="_carve", validationTol=params.stop_tolerance,
                        seed=params.seed, cacheNodeIds=True, checkpointInterval=10)
-    return gbt.fit(data)
+    trees = gbt.fit(data)
+    return BoostedModel(base, trees, features_col) if base is not None else trees
 
 
 def rounds_used(model) -> int:
