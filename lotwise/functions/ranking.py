@@ -16,6 +16,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lotwise.session import cut_lineage
+
 # Hex digits of the MD5 used for the uniform value (52 bits fit a double exactly).
 _HEX_DIGITS = 13
 ROWS_PER_BUCKET = 500_000
@@ -53,6 +55,12 @@ def exact_rank(df: DataFrame, order_hex: str, partition_cols=(), rank_col: str =
     before = Window.partitionBy(*pcols).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*pcols, b, F.coalesce(F.sum("_bucket_rows").over(before), F.lit(0))
                             .alias("_rank_offset"))
-    return (ranked.join(offsets, on=[*pcols, b], how="inner")
-            .withColumn(rank_col, (F.col("_rank_offset") + F.col("_rank_in_bucket")).cast("long"))
-            .drop(b, "_rank_in_bucket", "_rank_offset"))
+    out = (ranked.join(offsets, on=[*pcols, b], how="inner")
+           .withColumn(rank_col, (F.col("_rank_offset") + F.col("_rank_in_bucket")).cast("long"))
+           .drop(b, "_rank_in_bucket", "_rank_offset"))
+    # The plan above reads its input twice; chained ranks (split, then carve,
+    # then folds) would double the plan at every step.  Writing the ranked
+    # rows to the checkpoint folder keeps every later plan flat.
+    out = cut_lineage(out)
+    src.unpersist()
+    return out

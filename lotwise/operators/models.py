@@ -17,7 +17,7 @@ from lotwise import config as C
 from lotwise.functions.ranking import md5_key, unit_from_hex
 from lotwise.operators.encode import FeaturePreprocessor
 from lotwise.operators.split import kfold_assignment
-from lotwise.session import ensure_checkpoint_dir
+from lotwise.session import cut_lineage, ensure_checkpoint_dir
 
 
 @dataclass(frozen=True)
@@ -31,7 +31,7 @@ class BoostingParams:
     subsample: float = 0.8
     feature_fraction: float = 0.8
     carve_share: float = 0.1
-    stop_tolerance: float = 0.005
+    stop_tolerance: float = 0.001
     loss: str = "squared"
     seed: int = C.RANDOM_SEED
 
@@ -148,7 +148,8 @@ def preprocess_pair(train: DataFrame, other: DataFrame, method: str = "target",
                     fold_col: str | None = None):
     """Fit a preprocessor on ``train`` (out-of-fold encoding there) and apply it to ``other``."""
     pre = FeaturePreprocessor(method=method, numeric_cols=tuple(numeric_cols or C.NUMERIC_FEATURES))
-    tr = pre.fit_transform_train(train, fold_col)
+    # model fitting reads the encoded training rows once per pass: store them once
+    tr = cut_lineage(pre.fit_transform_train(train, fold_col))
     return pre, tr, pre.transform(other)
 
 
@@ -172,31 +173,34 @@ def oof_predictions(df: DataFrame, k: int = 5, params: BoostingParams = Boosting
 
 
 def quantile_bands(fit_rows: DataFrame, predict_rows: DataFrame, lower_q: float = 0.05, upper_q: float = 0.95,
-                   n_bins: int = 10, params: BoostingParams = BoostingParams(loss="absolute")) -> DataFrame:
+                   n_bins: int = 10, params: BoostingParams = BoostingParams()) -> DataFrame:
     """Conditional lower/median/upper log-price bands.
 
-    The median comes from boosted trees with absolute loss (which estimate the
-    conditional median).  Lower and upper bands add the ``lower_q`` and
-    ``upper_q`` quantiles of the fit rows' residuals within deciles of the
-    predicted median, so the band width follows the price level.
+    A boosted squared-loss model gives the conditional centre.  The fit rows'
+    residuals are then cut into deciles of the predicted centre, and each band
+    adds the ``lower_q``, 0.5 and ``upper_q`` residual quantiles of its decile,
+    so both the median and the band width follow the price level.  Quantiles
+    are approximate (``percentile_approx``, partial aggregation per decile), so
+    no decile is ever collected into one task.
     """
     _, tr, te = preprocess_pair(with_label(fit_rows), with_label(predict_rows))
     model = fit_boosted(tr, params)
-    fit_pred = predict(model, tr, "median_log").withColumn("_res", F.col("label") - F.col("median_log"))
-    edges = fit_pred.agg(F.percentile_approx("median_log", F.array(*[F.lit(i / n_bins) for i in range(1, n_bins)]),
+    fit_pred = predict(model, tr, "centre_log").withColumn("_res", F.col("label") - F.col("centre_log"))
+    edges = fit_pred.agg(F.percentile_approx("centre_log", F.array(*[F.lit(i / n_bins) for i in range(1, n_bins)]),
                                              F.lit(10000)).alias("_edges"))
 
     def binned(df):
         k = "_qb_key"
         j = df.withColumn(k, F.lit(1)).join(F.broadcast(edges.withColumn(k, F.lit(1))), k).drop(k)
-        return j.withColumn("_bin", F.size(F.filter("_edges", lambda e: F.col("median_log") >= e))).drop("_edges")
+        return j.withColumn("_bin", F.size(F.filter("_edges", lambda e: F.col("centre_log") >= e))).drop("_edges")
 
     res_q = binned(fit_pred).groupBy("_bin").agg(
-        F.percentile_approx("_res", F.array(F.lit(lower_q), F.lit(upper_q)), F.lit(10000)).alias("_rq"))
-    pred = binned(predict(model, te, "median_log"))
+        F.percentile_approx("_res", F.array(F.lit(lower_q), F.lit(0.5), F.lit(upper_q)), F.lit(10000)).alias("_rq"))
+    pred = binned(predict(model, te, "centre_log"))
     # one row per decile bin
     out = pred.join(F.broadcast(res_q), "_bin", "left")
-    lo = F.col("median_log") + F.coalesce(F.col("_rq")[0], F.lit(0.0))
-    hi = F.col("median_log") + F.coalesce(F.col("_rq")[1], F.lit(0.0))
-    three = F.array_sort(F.array(lo, F.col("median_log"), hi))
+    lo = F.col("centre_log") + F.coalesce(F.col("_rq")[0], F.lit(0.0))
+    mid = F.col("centre_log") + F.coalesce(F.col("_rq")[1], F.lit(0.0))
+    hi = F.col("centre_log") + F.coalesce(F.col("_rq")[2], F.lit(0.0))
+    three = F.array_sort(F.array(lo, mid, hi))
     return out.select("id", three[0].alias("lower_log"), three[1].alias("median_log"), three[2].alias("upper_log"))
