@@ -31,7 +31,7 @@ class BoostingParams:
     subsample: float = 0.8
     feature_fraction: float = 0.8
     carve_share: float = 0.1
-    stop_tolerance: float = 0.001
+    stop_tolerance: float = 0.0
     loss: str = "squared"
     seed: int = C.RANDOM_SEED
 
