@@ -4,7 +4,9 @@ import numpy as np
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
-from lotwise.operators.models import BoostingParams, fit_boosted, fit_linear, oof_predictions, predict
+from lotwise.operators.models import (
+    BoostingParams, fit_boosted, fit_linear, oof_predictions, predict, quantile_bands,
+)
 
 
 def linear_data(spark, n=300, seed=42):
@@ -31,25 +33,41 @@ def test_boosted_is_deterministic_and_stops_early(spark):
     assert a == b and model.getNumTrees < 200
 
 
-def test_oof_covers_each_row_once(spark):
-    rng = np.random.default_rng(0)
-    # made-up cleaned listings with the model-table columns the preprocessor expects
+LISTING_SCHEMA = ("id long, price double, age int, odometer double, mileage_per_year double, log_odometer double, "
+                  "cylinders_num double, desc_trim_luxury int, desc_equip_count int, desc_len_log double, "
+                  "manufacturer string, model string, condition string, cylinders string, fuel string, "
+                  "title_status string, transmission string, drive string, size string, type string, "
+                  "paint_color string")
+
+
+def listings(spark, n, seed=0, first_id=0):
+    """Made-up cleaned listings with the model-table columns the preprocessor expects."""
+    rng = np.random.default_rng(seed)
     rows = []
-    for i in range(400):
+    for i in range(first_id, first_id + n):
         age = int(rng.integers(1, 15))
         odo = float(rng.uniform(5e3, 2e5))
         price = float(round(math.exp(10.3 - 0.08 * age - 2e-6 * odo + rng.normal(0, 0.1))))
         rows.append((i, price, age, odo, odo / age, math.log1p(odo), 6.0, 0, 1, 4.0,
                      ["ford", "kia"][i % 2], f"m{i % 9}", None, "6 cylinders", "gas", "clean", "automatic",
                      "4wd", None, "sedan", "red"))
-    schema = ("id long, price double, age int, odometer double, mileage_per_year double, log_odometer double, "
-              "cylinders_num double, desc_trim_luxury int, desc_equip_count int, desc_len_log double, "
-              "manufacturer string, model string, condition string, cylinders string, fuel string, "
-              "title_status string, transmission string, drive string, size string, type string, "
-              "paint_color string")
-    df = spark.createDataFrame(rows, schema)
+    return spark.createDataFrame(rows, LISTING_SCHEMA)
+
+
+def test_oof_covers_each_row_once(spark):
+    df = listings(spark, 400)
     oof = oof_predictions(df, params=BoostingParams(max_rounds=50)).toPandas()
     assert len(oof) == 400 and oof["id"].is_unique and oof["pred_log"].notna().all()
     resid = np.log1p(df.toPandas().set_index("id").loc[oof["id"], "price"].to_numpy()) - oof["pred_log"].to_numpy()
     assert resid.std() < 0.3
     assert F is not None
+
+
+def test_quantile_bands_are_ordered_and_cover_held_out_rows(spark):
+    fit_rows, held = listings(spark, 600, seed=1), listings(spark, 400, seed=2, first_id=10_000)
+    bands = quantile_bands(fit_rows, held, params=BoostingParams(max_rounds=50)).toPandas()
+    assert len(bands) == 400 and bands["id"].is_unique
+    assert (bands["lower_log"] <= bands["median_log"]).all() and (bands["median_log"] <= bands["upper_log"]).all()
+    y = np.log1p(held.toPandas().set_index("id").loc[bands["id"], "price"].to_numpy())
+    inside = (y >= bands["lower_log"].to_numpy()) & (y <= bands["upper_log"].to_numpy())
+    assert 0.75 <= inside.mean() <= 0.97
