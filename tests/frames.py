@@ -1,4 +1,4 @@
-"""Comparison of a Spark result with a DuckDB reference result, order-free and float-tolerant."""
+"""Comparison of a Spark result with the DuckDB SQL result, order-free and float-tolerant."""
 
 from __future__ import annotations
 
@@ -68,7 +68,7 @@ def mismatches(spark_pdf: pd.DataFrame, duck_pdf: pd.DataFrame, key_cols=None, l
     cols = list(spark_pdf.columns)
     missing = [c for c in cols if c not in duck_pdf.columns]
     if missing:
-        return [f"reference lacks columns {missing}"]
+        return [f"SQL result lacks columns {missing}"]
     if len(spark_pdf) != len(duck_pdf):
         return [f"row count {len(spark_pdf)} != {len(duck_pdf)}"]
     order = [cols.index(k) for k in (key_cols or cols)]
