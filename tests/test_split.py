@@ -50,3 +50,20 @@ def test_sample_is_first_n_by_md5(spark):
     want = sorted(sorted(range(1, 1001), key=lambda i: hashlib.md5(f"42:{i}".encode()).hexdigest())[:50])
     assert got == want
     assert deterministic_sample(frame(spark, 10), 50).count() == 10
+
+
+def test_chained_ranks_keep_a_flat_plan(spark, capsys):
+    # split, then carve, then folds: each step ranks the output of the previous one
+    df = spark.range(3000).withColumn("price", ((F.col("id") * 37) % 1000 + 1).cast("double"))
+    s = stratified_split(df)
+    carved = calibration_carve(s.filter(F.col("split") == "train"))
+    folds = kfold_assignment(carved)
+    capsys.readouterr()
+    folds.explain()
+    plan = capsys.readouterr().out
+    # each rank is read back from its checkpoint, so scans do not multiply with the chain length
+    assert plan.count("Scan") + plan.count("Range") <= 8
+    n_train = s.filter(F.col("split") == "train").count()
+    got = folds.groupBy("role").count().collect()
+    assert sum(r["count"] for r in got) == n_train
+    assert {r["role"]: r["count"] for r in got}["calib"] == round(0.2 * n_train)
