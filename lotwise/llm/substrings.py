@@ -39,19 +39,18 @@ def _windows(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np.n
 
 
 def _seed_rows(length: int):
-    """Per batch, each seed with the smallest and the largest document that has it."""
+    """Per batch, each seed once, or twice if several documents have it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             _, seeds, text = _windows(batch.column(1), length)
-            changed = np.ones(len(seeds), bool)  # neighbours mostly share their seed
-            changed[1:] = (seeds[1:] != seeds[:-1]) | (text[1:] != text[:-1])
-            seeds, docs = seeds[changed], batch.column(0).to_numpy()[text[changed]]
-            order = np.lexsort((docs, seeds))
-            seeds, docs = seeds[order], docs[order]
-            edge = np.ones(len(seeds) + 1, bool)
-            edge[1:-1] = seeds[1:] != seeds[:-1]
-            use = edge[:-1] | edge[1:]
-            yield pa.record_batch({"hash": seeds[use].view(np.int64), "doc": docs[use]})
+            order = np.lexsort((text, seeds))
+            seeds, text = seeds[order], text[order]
+            new = np.ones(len(seeds), bool)
+            new[1:] = (seeds[1:] != seeds[:-1]) | (text[1:] != text[:-1])
+            seeds = seeds[new]
+            third = np.zeros(len(seeds), bool)
+            third[2:] = seeds[2:] == seeds[:-2]
+            yield pa.record_batch({"hash": seeds[~third].view(np.int64)})
     return run
 
 
@@ -103,15 +102,12 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     known = rows.where("doc_id is not null and text is not null")
 
-    def shared(found: DataFrame) -> DataFrame:
-        return (found.groupBy("hash").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
-                .where("first < last").select("hash", "first"))
-
-    seeds = shared(known.mapInArrow(_seed_rows(length), "hash long, doc long")).select("hash").persist()
+    seeds = known.mapInArrow(_seed_rows(length), "hash long").groupBy("hash").count().where("count > 1").select("hash").persist()
     seed_filter = spark.sparkContext.broadcast(collect_filter(seeds, "hash", seeds.count()))
     seeds.unpersist()
     windows = known.mapInArrow(_window_rows(length, seed_filter), "hash long, doc long")
-    repeats = (windows.join(shared(windows), "hash").where("doc > first")
+    earliest = windows.groupBy("hash").agg(F.min("doc").alias("first"))
+    repeats = (windows.join(earliest, "hash").where("doc > first")
                .groupBy("doc").agg(F.collect_list("hash").alias("repeats")))
     return (rows.join(repeats, rows["doc_id"] == repeats["doc"], "left").select("doc_id", "text", "repeats")
             .mapInArrow(_removal(length), "doc_id long, n_words long, n_removed long, text string"))
