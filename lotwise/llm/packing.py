@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotwise.llm.tokens import WordEncoder, text_groups
+from lotwise.llm.tokens import text_groups, worker_encoder
 from lotwise.llm.storage import stored
 
 CAPACITY = 4096
@@ -63,7 +63,7 @@ def _places(packs: list[tuple[int, list[int]]], capacity: int) -> np.ndarray:
 
 def _cut(path: str, end_id: int, capacity: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(path)
+        encoder = worker_encoder(path)
         for batch in batches:
             texts = batch.column(1).to_pylist()
             for a, b in text_groups(texts):

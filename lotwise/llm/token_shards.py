@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from lotwise.llm.hashing import mix
 from lotwise.llm.storage import stored
-from lotwise.llm.tokens import WordEncoder, text_groups
+from lotwise.llm.tokens import text_groups, worker_encoder
 
 SEQUENCE_TOKENS = 1024
 RECORDS_PER_SHARD = 8192
@@ -51,7 +51,7 @@ def slots(index: np.ndarray, size: int, key: int) -> np.ndarray:
 def _sequences(path: str, end_id: int, length: int):
     """Join the texts of a task into sequences; the last one is filled with the end id."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, task, count = WordEncoder(path), TaskContext.get().partitionId(), 0
+        encoder, task, count = worker_encoder(path), TaskContext.get().partitionId(), 0
         ids, docs = np.empty(0, np.uint32), np.empty(0, np.int64)
 
         def rows(n: int) -> pa.RecordBatch:

@@ -8,6 +8,8 @@ than texts; looking up known words is many times faster than encoding them.
 from __future__ import annotations
 
 import re
+import sys
+from types import ModuleType
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -16,7 +18,7 @@ _CONTROL_GAPS = re.compile(r"[\x1c-\x1f]")
 # Latin letters; the dotted capital I is left out, as its lower case is two characters
 _PLAIN = re.compile(r"([a-zA-ZÀ-ÖØ-öø-\u012f\u0131-ɏ]+)([.,;:!?]*)")
 _PROBES = ("water", "thon", "Größe,", "été", "niño.", "Straße!!", "reading;", "ça")
-_MOST_WORDS = 2_000_000
+_MOST_WORDS = 600_000
 
 
 def _byte_letters() -> dict[int, int]:
@@ -85,6 +87,17 @@ class WordEncoder:
         return self.pool[source].astype(np.uint32), ends[counts]
 
 
+def worker_encoder(path: str) -> WordEncoder:
+    """The encoder that this Python worker keeps from task to task, with the words it has learned.
+
+    Worker code arrives anew with each task, so the encoder is kept among the interpreter's modules.
+    """
+    kept = sys.modules.setdefault("lotwise_worker_encoders", ModuleType("lotwise_worker_encoders")).__dict__
+    if path not in kept:
+        kept[path] = WordEncoder(path)
+    return kept[path]
+
+
 def text_groups(texts: list[str | None], characters: int = 2_000_000):
     """Ranges of texts with about so many characters together, so that work arrays stay small."""
     start, held = 0, 0
