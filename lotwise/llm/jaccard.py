@@ -8,6 +8,10 @@ into more than d blocks: a pair above the bound agrees on a whole block, and a
 pair that agrees on none is discarded before anything is multiplied.  Overlap
 counts are then accumulated only for pairs that share a block.
 
+Before texts are compared, a sketch of 256 bits per document discards pairs that
+are far apart: each bit is taken from the smallest n-gram hash of one bin, and
+sets of similarity t differ in about ``128 (1 - t)`` bits.
+
 Groups of copies stay linear: equal n-gram sets are one class, and within a
 block's group members are first compared with one pivot.  Only members that
 the pivot doesn't join are compared with the rest of the group.
@@ -32,6 +36,9 @@ SIMILARITY_PERCENT = 85
 BAND = 1.6
 # Blocks beyond the bound, so that blocks without n-grams don't hide a pair.
 SPARE_BLOCKS = 3
+SKETCH_BITS = 256
+# Sketches of a pair at the bound differ in so many bits more with a chance under 1 in 10^10.
+SKETCH_SLACK = 40
 
 
 def shingle_sets(texts: pa.Array, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -77,15 +84,25 @@ def _blocks(grams: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys)
 
 
+def _sketches(grams: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Four 64-bit words per set: in each of 256 bins, one bit of the smallest hash there."""
+    texts = len(first) - 1
+    bins = np.repeat(np.arange(texts), np.diff(first)) * SKETCH_BITS + (grams & np.uint64(SKETCH_BITS - 1)).astype(np.int64)
+    bits = np.zeros(texts * SKETCH_BITS, np.uint8)
+    bits[bins[::-1]] = ((grams >> np.uint64(8)) & np.uint64(1)).astype(np.uint8)[::-1]  # hashes ascend, so the smallest is written last
+    return np.packbits(bits).view(np.int64).reshape(texts, 4)
+
+
 def _classes(k: int):
-    """Size and identity of each document's shingle set."""
+    """Size, identity and sketch of each document's shingle set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             grams, first = shingle_sets(batch.column(1), k)
             sums = np.cumsum(np.append(np.uint64(0), mix(grams)), dtype=np.uint64)
             n = np.diff(first)
-            yield pa.record_batch({"doc_id": batch.column(0), "n_shingles": n,
-                                   "class": mix((sums[first[1:]] - sums[first[:-1]]) ^ n.astype(np.uint64)).view(np.int64)})
+            own = mix((sums[first[1:]] - sums[first[:-1]]) ^ n.astype(np.uint64)).view(np.int64)
+            yield pa.record_batch({"doc_id": batch.column(0), "n_shingles": n, "class": own}
+                                  | {f"s{i}": words for i, words in enumerate(_sketches(grams, first).T.copy())})
     return run
 
 
@@ -105,6 +122,20 @@ def _block_rows(k: int, percent: int, known=None):
     return run
 
 
+def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hashes of ids, so that neighbouring ids fill a filter evenly."""
+    for batch in batches:
+        yield pa.record_batch({"hash": mix(batch.column(0).to_numpy().astype(np.uint64)).view(np.int64)})
+
+
+def _named(ids):
+    """Rows whose document may be in the filter."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(may_hold(ids.value, mix(batch.column(0).to_numpy().astype(np.uint64)))))
+    return run
+
+
 def _similar(k: int, percent: int):
     """Keep the pairs whose overlap reaches the bound."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,30 +185,47 @@ def similar_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    sets = stored(rows.mapInArrow(_classes(k), "doc_id long, n_shingles long, class long"), "shingle-sets")
-    classes = sets.where("n_shingles > 0 and doc_id is not null").groupBy("class").agg(F.min("doc_id").alias("doc"))
     known = rows.where("doc_id is not null and text is not null")
+    sets = stored(rows.mapInArrow(_classes(k), "doc_id long, n_shingles long, class long, s0 long, s1 long, s2 long, s3 long"), "shingle-sets")
+    classes = sets.where("n_shingles > 0 and doc_id is not null").groupBy("class").agg(F.min("doc_id").alias("doc"))
+    shapes = (sets.where("n_shingles > 0").join(classes, "class").where("doc_id = doc").dropDuplicates(["doc"])
+              .selectExpr("doc", "n_shingles AS n", "s0", "s1", "s2", "s3"))
 
     # blocks that two or more documents share
-    keys = (known.mapInArrow(_block_rows(k, percent), "key long, doc long").groupBy("key")
-            .agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high").select("key").persist())
+    keys = (known.mapInArrow(_block_rows(k, percent), "key long, doc long").groupBy("key").count().where("count > 1")
+            .select("key").persist())
     bitmap = spark.sparkContext.broadcast(collect_filter(keys, "key", keys.count()))
     keys.unpersist()
     blocks = stored(known.mapInArrow(_block_rows(k, percent, bitmap), "key long, doc long")
-                         .join(classes, "doc", "left_semi"), "blocks")
+                    .join(classes, "doc", "left_semi"), "blocks")
     shared = blocks.groupBy("key").agg(F.min("doc").alias("pivot"), F.max("doc").alias("last")).where("pivot < last")
     members = blocks.join(shared.select("key", "pivot"), "key")
-    texts = stored(known.join(members.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi")
-                        .dropDuplicates(["doc_id"]), "texts")
 
-    def linked(pairs: DataFrame) -> DataFrame:
+    def likely(pairs: DataFrame) -> DataFrame:
+        """Pairs whose sizes and sketches allow the similarity."""
+        a, b = (shapes.toDF(side, *[f"{c}_{side}" for c in shapes.columns[1:]]) for side in "ab")
+        differ = sum((F.bit_count(F.col(f"s{i}_a").bitwiseXOR(F.col(f"s{i}_b"))) for i in range(4)), F.lit(0))
+        return (pairs.join(a, "a").join(b, "b")
+                .where((F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
+                       & (differ <= SKETCH_BITS * (100 - percent) // 200 + SKETCH_SLACK)).select("a", "b"))
+
+    def linked(pairs: DataFrame, name: str) -> DataFrame:
+        """Pairs whose texts have the similarity."""
+        pairs = stored(pairs, name)
+        ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().persist()
+        spread = ids.mapInArrow(_spread, "hash long")
+        wanted = spark.sparkContext.broadcast(collect_filter(spread, "hash", ids.count()))
+        ids.unpersist()
+        texts = known.mapInArrow(_named(wanted), "doc_id long, text string").dropDuplicates(["doc_id"])
         with_a = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
         with_b = with_a.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
         return with_b.select("a", "b", "text_a", "text_b").mapInArrow(_similar(k, percent), "a long, b long")
 
-    links = stored(linked(members.where("doc <> pivot").selectExpr("doc AS a", "pivot AS b").distinct()), "links")
+    # each document against the first likely pivot of its blocks
+    stars = likely(members.where("doc <> pivot").selectExpr("doc AS a", "pivot AS b").distinct()).groupBy("a").agg(F.min("b").alias("b"))
+    links = stored(linked(stars, "stars"), "links")
     joined = connected_components(links)
-    # members that their pivot didn't join: compare them with all others of the block in another component
+    # members that no pivot joined to the largest part of their block: compare them with all others there
     grouped = (members.join(joined, members["doc"] == joined["node"], "left")
                .select("key", "doc", F.coalesce("component", "doc").alias("component")))
     sizes = grouped.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
@@ -188,7 +236,7 @@ def similar_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     rest = open_blocks.selectExpr("key", "doc AS b", "component AS component_b")
     pairs = (apart.join(rest, "key").where("component_a <> component_b")
              .selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct())
-    components = connected_components(links.union(linked(pairs.join(links, ["a", "b"], "left_anti"))))
+    components = connected_components(links.union(linked(likely(pairs), "remaining-pairs")))
 
     labels = (classes.join(components, classes["doc"] == components["node"], "left")
               .select("class", F.coalesce("component", "doc").alias("component")))
