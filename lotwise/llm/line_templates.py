@@ -1,10 +1,10 @@
 """Removal of boilerplate lines by a tree of line templates.
 
 As in log parsing, a line descends a tree of fixed depth: by its number of
-tokens, then by its leading tokens.  Tokens with digits are variable fields.
-Lines of a leaf that many documents use are generalised: a position where no
-token has the majority is variable too.  A template that recurs in enough
-documents is boilerplate, and is dropped from all but the first of them.
+tokens, then by its leading tokens.  Runs of digits are variable fields.  Lines
+of a leaf that many documents use are generalised: a position where no token
+has the majority is variable too.  A template that recurs in enough documents
+is boilerplate, and is dropped from all but the first of them.
 """
 
 from __future__ import annotations
@@ -12,45 +12,52 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.llm.expressions import let, words_of
+from lotwise.llm.expressions import let
 from lotwise.llm.storage import stored
 
 DEPTH = 3  # leading tokens that lead to a leaf
 LEAST_DOCUMENTS = 10
 LEAST_TOKENS = 3  # shorter lines are left alone
-GENERAL_TOKENS = 8  # only lines of as many tokens are generalised beyond fields with digits
-LIKENESS = 0.75  # share of a line's tokens that a generalised template must fix and the line must have
-FIELD = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*"
+GENERAL_TOKENS = 8  # only lines of as many tokens are generalised beyond their digits
+LIKENESS_PERCENT = 75  # of a line's tokens, that a generalised template must fix and the line must have
+# Leaves and templates up to so many rows are broadcast; more are joined by a shuffle.
+BROADCAST_ROWS = 100_000
 
 
 def template_lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """``row, doc, line, tokens``: lines of at least ``LEAST_TOKENS`` tokens with fields masked.
+    """``row, doc, line, own, leaf``: lines of at least ``LEAST_TOKENS`` tokens, digits masked.
 
-    ``row`` tells rows apart by id and text, ``line`` is the position in the text.
+    ``row`` tells rows apart by id and text, ``line`` is the position in the
+    text, and tokens are separated by spaces.
     """
-    masked = F.regexp_replace(F.coalesce(F.col(text), F.lit("")), FIELD, "<*>")
-    return (docs.select(F.xxhash64(doc_id, text).alias("row"), F.col(doc_id).alias("doc"), F.posexplode(F.split(masked, "\n")).alias("line", "own"))
-            .select("row", "doc", "line", words_of(F.col("own")).alias("tokens")).where(F.size("tokens") >= LEAST_TOKENS))
+    masked = F.regexp_replace(F.col(text), "[0-9]+", "0")
+    tokens = F.char_length("own") - F.char_length(F.replace("own", F.lit(" "), F.lit(""))) + 1
+    return (docs.select(F.xxhash64(doc_id, text).alias("row"), F.col(doc_id).alias("doc"),
+                        F.posexplode(F.split(masked, "\n")).alias("line", "own"))
+            .withColumn("own", F.trim("own")).withColumn("tokens", tokens).where(F.col("tokens") >= LEAST_TOKENS)
+            .withColumn("leaf", F.xxhash64("tokens", F.substring_index("own", " ", DEPTH))))
 
 
-def _leaf():
-    return F.xxhash64(F.size("tokens"), F.slice("tokens", 1, DEPTH))
+def _small(df: DataFrame) -> DataFrame:
+    return F.broadcast(df) if df.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else df
 
 
-def general_templates(lines: DataFrame, least_documents: int) -> DataFrame:
-    """``leaf, fixed``: per busy leaf the majority token of each position, null where it is variable.
+def general_templates(lines: DataFrame, keyed: DataFrame, least_documents: int) -> DataFrame:
+    """``leaf, fixed``: per busy leaf the majority token of each position, none where it is variable.
 
-    Equal lines are counted before tokens are, so a leaf costs as much as its different lines.
+    A leaf is busy when enough lines of different wording meet there.  Equal
+    lines are counted before tokens are, so a leaf costs as much as its
+    different lines.
     """
-    different = (lines.where(F.size("tokens") >= GENERAL_TOKENS).groupBy(F.xxhash64("tokens").alias("template"))
-                 .agg(F.count(F.lit(1)).alias("n"), F.any_value("tokens").alias("tokens")))
-    leaves = different.groupBy(_leaf().alias("leaf")).agg(F.sum("n").alias("all"), F.count(F.lit(1)).alias("forms"))
-    busy = leaves.where((F.col("all") >= least_documents) & (F.col("forms") > 1)).select("leaf", "all")
-    tokens = (different.withColumn("leaf", _leaf()).join(busy, "leaf")
-              .select("leaf", "all", "n", F.posexplode("tokens").alias("place", "token"))
+    busy = (keyed.where(F.col("tokens") >= GENERAL_TOKENS).groupBy("leaf")
+            .agg(F.count(F.lit(1)).alias("all"), F.min("template").alias("low"), F.max("template").alias("high"))
+            .where((F.col("all") >= least_documents) & (F.col("low") < F.col("high"))).select("leaf", "all"))
+    different = lines.join(_small(stored(busy, "busy-leaves")), "leaf").groupBy("leaf", "all", "own").agg(F.count(F.lit(1)).alias("n"))
+    tokens = (different.select("leaf", "all", "n", F.posexplode(F.split("own", " ")).alias("place", "token"))
               .groupBy("leaf", "all", "place", "token").agg(F.sum("n").alias("n"))
               .where(F.col("n") * 2 > F.col("all")))  # one token per place at most
-    return tokens.groupBy("leaf").agg(F.map_from_entries(F.collect_list(F.struct("place", "token"))).alias("fixed"))
+    fixed = tokens.groupBy("leaf").agg(F.count(F.lit(1)).alias("fixes"), F.map_from_entries(F.collect_list(F.struct("place", "token"))).alias("fixed"))
+    return fixed.where(F.col("fixes") > DEPTH).drop("fixes")
 
 
 def drop_recurring_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -62,24 +69,24 @@ def drop_recurring_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     neither counted nor changed; repeated rows are changed alike.  Other
     columns pass through.
     """
-    lines = template_lines(docs.where(F.col(doc_id).isNotNull()), doc_id, text)
-    general = stored(general_templates(lines, least_documents), "templates")
-    agree = let(F.col("fixed"), lambda m: F.aggregate(
-        F.transform("tokens", lambda t, i: F.when(F.coalesce(F.element_at(m, i), F.lit("")) == t, 1).otherwise(0)), F.lit(0), lambda a, b: a + b))
-    own = F.xxhash64("tokens")
-    template = F.when((F.size("tokens") >= GENERAL_TOKENS) & (agree >= F.size("tokens") * LIKENESS), F.xxhash64("leaf", F.lit("*"))).otherwise(own)
-    keyed = stored(lines.withColumn("leaf", _leaf()).join(general, "leaf", "left")
-                   .select("row", "doc", "line", template.alias("template")), "lines")
-    recurring = (keyed.groupBy("template").agg(F.countDistinct("doc").alias("documents"), F.min("doc").alias("first"))
+    lines = template_lines(docs.where(F.col(doc_id).isNotNull() & F.col(text).isNotNull()), doc_id, text)
+    keyed = stored(lines.select("row", "doc", "line", "tokens", "leaf", F.xxhash64("own").alias("template")), "lines")
+    general = _small(stored(general_templates(lines, keyed, least_documents), "templates"))
+    agree = F.aggregate(F.transform(F.split("own", " "), lambda t, i: F.when(F.element_at("fixed", i) == t, 1).otherwise(0)),
+                        F.lit(0), lambda a, b: a + b)
+    merged = (lines.where(F.col("tokens") >= GENERAL_TOKENS).join(general, "leaf").where(agree * 100 >= F.col("tokens") * LIKENESS_PERCENT)
+              .select("row", "doc", "line", F.xxhash64("leaf", F.lit("*")).alias("template")))
+    every = stored(keyed.select("row", "doc", "line", "template").union(merged), "line-templates")
+    recurring = (every.groupBy("template").agg(F.countDistinct("doc").alias("documents"), F.min("doc").alias("first"))
                  .where(F.col("documents") >= least_documents))
-    dropped = (keyed.join(recurring, "template").where("doc > first").groupBy("row")
+    dropped = (every.join(recurring, "template").where("doc > first").groupBy("row")
                .agg(F.collect_set("line").alias("dropped")))
-    kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.coalesce("dropped", F.array().cast("array<int>")))
+    kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "dropped")
     return (docs.drop("n_lines", "n_dropped").withColumn("_row", F.xxhash64(doc_id, text))
             .join(dropped, F.col("_row") == F.col("row"), "left")
             .withColumn("_lines", F.split(text, "\n"))
             .withColumn(text, F.when(F.col("dropped").isNull(), F.col(text)).otherwise(
-                F.array_join(let(F.col("_lines"), lambda all_lines: F.transform(kept, lambda i: F.get(all_lines, i))), "\n")))
+                F.array_join(let(F.col("_lines"), lambda whole: F.transform(kept, lambda i: F.get(whole, i))), "\n")))
             .withColumns({"n_lines": F.coalesce(F.size("_lines"), F.lit(0)).cast("long"),
                           "n_dropped": F.coalesce(F.size("dropped"), F.lit(0)).cast("long")})
             .drop("_row", "row", "dropped", "_lines"))
