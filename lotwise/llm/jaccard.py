@@ -8,23 +8,28 @@ into more than d blocks: a pair above the bound agrees on a whole block, and a
 pair that agrees on none is discarded before anything is multiplied.  Overlap
 counts are then accumulated only for pairs that share a block.
 
-Before texts are compared, a sketch of 256 bits per document discards pairs that
-are far apart: each bit is taken from the smallest n-gram hash of one bin, and
-sets of similarity t differ in about ``128 (1 - t)`` bits.
+Before texts are compared, two sketches per document discard pairs below the
+bound.  The parity of the n-grams in each of 512 bins differs between two sets
+in no more bins than the sets differ in n-grams.  For large sets, which fill
+all bins, one bit of the smallest hash in each of 256 bins is compared: sets of
+similarity t differ in about ``128 (1 - t)`` of them.
 
 Groups of copies stay linear: equal n-gram sets are one class, and within a
-block's group members are first compared with one pivot.  Only members that
-the pivot doesn't join are compared with the rest of the group.
+block's group members are first compared with one pivot, then in rounds with a
+few members of the group's largest part, as long as that joins many.  Only
+members still apart are compared with the rest of the group.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.llm.hashing import collect_filter, gram_hashes, may_hold, mix, owners, whole_grams, word_hashes
@@ -36,9 +41,12 @@ SIMILARITY_PERCENT = 85
 BAND = 1.6
 # Blocks beyond the bound, so that blocks without n-grams don't hide a pair.
 SPARE_BLOCKS = 3
-SKETCH_BITS = 256
+SKETCH_BITS, PARITY_BITS = 256, 512
+SKETCH = [f"s{i}" for i in range((SKETCH_BITS + PARITY_BITS) // 64)]
 # Sketches of a pair at the bound differ in so many bits more with a chance under 1 in 10^10.
 SKETCH_SLACK = 40
+# Members of a group's largest part that each member apart is compared with in a round.
+PARTNERS = 3
 
 
 def shingle_sets(texts: pa.Array, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -85,12 +93,14 @@ def _blocks(grams: np.ndarray, percent: int) -> np.ndarray:
 
 
 def _sketches(grams: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Four 64-bit words per set: in each of 256 bins, one bit of the smallest hash there."""
+    """Twelve 64-bit words per set: a bit of the smallest hash in each of 256 bins, then the parity of 512 bins."""
     texts = len(first) - 1
     bins = np.repeat(np.arange(texts), np.diff(first)) * SKETCH_BITS + (grams & np.uint64(SKETCH_BITS - 1)).astype(np.int64)
     bits = np.zeros(texts * SKETCH_BITS, np.uint8)
     bits[bins[::-1]] = ((grams >> np.uint64(8)) & np.uint64(1)).astype(np.uint8)[::-1]  # hashes ascend, so the smallest is written last
-    return np.packbits(bits).view(np.int64).reshape(texts, 4)
+    bins = np.repeat(np.arange(texts), np.diff(first)) * PARITY_BITS + (grams >> np.uint64(16) & np.uint64(PARITY_BITS - 1)).astype(np.int64)
+    parity = (np.bincount(bins, minlength=texts * PARITY_BITS) & 1).astype(np.uint8)
+    return np.packbits(np.hstack([bits.reshape(texts, -1), parity.reshape(texts, -1)]), axis=1).view(np.int64)
 
 
 def _classes(k: int):
@@ -102,7 +112,7 @@ def _classes(k: int):
             n = np.diff(first)
             own = mix((sums[first[1:]] - sums[first[:-1]]) ^ n.astype(np.uint64)).view(np.int64)
             yield pa.record_batch({"doc_id": batch.column(0), "n_shingles": n, "class": own}
-                                  | {f"s{i}": words for i, words in enumerate(_sketches(grams, first).T.copy())})
+                                  | dict(zip(SKETCH, _sketches(grams, first).T.copy())))
     return run
 
 
@@ -151,6 +161,15 @@ def _similar(k: int, percent: int):
     return run
 
 
+def _allowed(percent: int) -> Column:
+    """Whether the sizes and sketches of documents a and b allow the similarity."""
+    apart = [F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b"))) for c in SKETCH]
+    smallest, parity = reduce(add, apart[:SKETCH_BITS // 64]), reduce(add, apart[SKETCH_BITS // 64:])
+    return ((F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
+            & (parity * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent))
+            & (smallest <= SKETCH_BITS * (100 - percent) // 200 + SKETCH_SLACK))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node, component``: the smallest node reachable from each node of ``a, b`` links.
 
@@ -186,10 +205,11 @@ def similar_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     spark = docs.sparkSession
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     known = rows.where("doc_id is not null and text is not null")
-    sets = stored(rows.mapInArrow(_classes(k), "doc_id long, n_shingles long, class long, s0 long, s1 long, s2 long, s3 long"), "shingle-sets")
+    sets = stored(rows.mapInArrow(_classes(k), "doc_id long, n_shingles long, class long, " + ", ".join(f"{c} long" for c in SKETCH)),
+                  "shingle-sets")
     classes = sets.where("n_shingles > 0 and doc_id is not null").groupBy("class").agg(F.min("doc_id").alias("doc"))
     shapes = (sets.where("n_shingles > 0").join(classes, "class").where("doc_id = doc").dropDuplicates(["doc"])
-              .selectExpr("doc", "n_shingles AS n", "s0", "s1", "s2", "s3"))
+              .selectExpr("doc", "n_shingles AS n", *SKETCH))
 
     # blocks that two or more documents share
     keys = (known.mapInArrow(_block_rows(k, percent), "key long, doc long").groupBy("key").count().where("count > 1")
@@ -201,13 +221,13 @@ def similar_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     shared = blocks.groupBy("key").agg(F.min("doc").alias("pivot"), F.max("doc").alias("last")).where("pivot < last")
     members = blocks.join(shared.select("key", "pivot"), "key")
 
+    def shaped(frame: DataFrame, side: str) -> DataFrame:
+        """Size and sketches of the document in column ``side``."""
+        return frame.join(shapes.toDF(side, *[f"{c}_{side}" for c in shapes.columns[1:]]), side)
+
     def likely(pairs: DataFrame) -> DataFrame:
         """Pairs whose sizes and sketches allow the similarity."""
-        a, b = (shapes.toDF(side, *[f"{c}_{side}" for c in shapes.columns[1:]]) for side in "ab")
-        differ = sum((F.bit_count(F.col(f"s{i}_a").bitwiseXOR(F.col(f"s{i}_b"))) for i in range(4)), F.lit(0))
-        return (pairs.join(a, "a").join(b, "b")
-                .where((F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
-                       & (differ <= SKETCH_BITS * (100 - percent) // 200 + SKETCH_SLACK)).select("a", "b"))
+        return shaped(shaped(pairs, "a"), "b").where(_allowed(percent)).select("a", "b")
 
     def linked(pairs: DataFrame, name: str) -> DataFrame:
         """Pairs whose texts have the similarity."""
@@ -224,19 +244,30 @@ def similar_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     # each document against the first likely pivot of its blocks
     stars = likely(members.where("doc <> pivot").selectExpr("doc AS a", "pivot AS b").distinct()).groupBy("a").agg(F.min("b").alias("b"))
     links = stored(linked(stars, "stars"), "links")
-    joined = connected_components(links)
-    # members that no pivot joined to the largest part of their block: compare them with all others there
-    grouped = (members.join(joined, members["doc"] == joined["node"], "left")
-               .select("key", "doc", F.coalesce("component", "doc").alias("component")))
-    sizes = grouped.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
-    main = (sizes.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count(F.lit(1)).alias("parts"))
-            .where("parts > 1"))
-    open_blocks = stored(grouped.join(main, "key"), "open-blocks")
-    apart = open_blocks.where("component <> main").selectExpr("key", "doc AS a", "component AS component_a")
-    rest = open_blocks.selectExpr("key", "doc AS b", "component AS component_b")
-    pairs = (apart.join(rest, "key").where("component_a <> component_b")
+    turn = 0
+    while True:
+        joined = connected_components(links)
+        grouped = (members.join(joined, members["doc"] == joined["node"], "left")
+                   .select("key", "doc", F.coalesce("component", "doc").alias("component")))
+        sizes = grouped.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
+        main = (sizes.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count(F.lit(1)).alias("parts"))
+                .where("parts > 1"))
+        open_blocks = stored(grouped.join(main, "key"), "open-blocks")
+        apart = open_blocks.where("component <> main").selectExpr("key", "doc AS a", "component AS component_a")
+        picks = [F.min_by("doc", F.xxhash64("doc", F.lit(turn * PARTNERS + i))) for i in range(PARTNERS)]
+        partners = open_blocks.where("component = main").groupBy("key").agg(F.array_distinct(F.array(*picks)).alias("partners"))
+        tries = likely(apart.join(partners, "key").select("a", F.explode("partners").alias("b")).distinct())
+        turn_key = F.xxhash64("b", F.lit(turn))
+        tries = tries.groupBy("a").agg(F.min_by("b", turn_key).alias("b"), F.max_by("b", turn_key).alias("other"))
+        found = stored(linked(tries.select("a", F.explode(F.array_distinct(F.array("b", "other"))).alias("b")), "tries"), "links")
+        links, turn = stored(links.union(found), "links"), turn + 1
+        if found.count() * 10 < apart.select("a").distinct().count():
+            break
+    # members still apart: compare them with all others of their blocks
+    rest = shaped(open_blocks.selectExpr("key", "doc AS b", "component AS component_b"), "b")
+    pairs = (shaped(apart, "a").join(rest, "key").where(_allowed(percent) & (F.col("component_a") != F.col("component_b")))
              .selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct())
-    components = connected_components(links.union(linked(likely(pairs), "remaining-pairs")))
+    components = connected_components(links.union(linked(pairs, "remaining-pairs")))
 
     labels = (classes.join(components, classes["doc"] == components["node"], "left")
               .select("class", F.coalesce("component", "doc").alias("component")))
