@@ -56,7 +56,9 @@ def _sequences(path: str, end_id: int, length: int):
 
         def rows(n: int) -> pa.RecordBatch:
             own = docs[:n * length].reshape(n, length)
-            parts = [pa.compress(r.astype(ID_TYPE).tobytes(), "zstd", asbytes=True) for r in ids[:n * length].reshape(n, length)]
+            # low bytes first, then high bytes: they compress better apart
+            planes = ids[:n * length].astype(ID_TYPE).view(np.uint8).reshape(n, length, 2).transpose(0, 2, 1)
+            parts = [pa.compress(r.tobytes(), "zstd", asbytes=True) for r in planes]
             held = [r[np.flatnonzero(np.append(True, r[1:] != r[:-1]))].tolist() for r in own]
             return pa.record_batch({"task": pa.array([task] * n, pa.int64()), "nth": pa.array(range(count, count + n), pa.int64()),
                                     "doc_ids": pa.array([[d for d in h if d != -1] for h in held], pa.list_(pa.int64())),
@@ -103,7 +105,8 @@ def _write(folder: str, length: int, per_shard: int):
                     shard = at // per_shard
                     own = f"{root}/{uuid4().hex}.part"
                     out = fs.open_output_stream(own)
-                record = pa.decompress(ids.as_buffer(), size, "zstd", asbytes=True)
+                planes = np.frombuffer(pa.decompress(ids.as_buffer(), size, "zstd"), np.uint8)
+                record = planes.reshape(2, length).T.tobytes()
                 out.write(record)
                 sums.append(record)
             yield pa.record_batch({"slot": batch.column(0), "shard": slot // per_shard, "byte_offset": slot % per_shard * size,
@@ -131,7 +134,7 @@ def write_token_shards(docs: DataFrame, tokenizer_path: str, folder: str, key: i
                                    "task long, nth long, doc_ids array<long>, ids binary"), "sequences")
     size = table.count()
     before = Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)  # one row per task
-    tasks = table.groupBy("task").count().select("task", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("shift"))
+    tasks = F.broadcast(table.groupBy("task").count().select("task", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("shift")))
     place = F.pandas_udf(lambda index: index.__class__(slots(index.to_numpy(), size, key)), "long")
     ordered = (table.join(tasks, "task").select(place(F.col("shift") + F.col("nth")).alias("slot"), "doc_ids", "ids")
                .withColumn("shard", F.floor(F.col("slot") / per_shard))

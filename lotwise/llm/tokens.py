@@ -73,9 +73,9 @@ class WordEncoder:
         words, counts = [], np.zeros(len(texts) + 1, np.int64)
         for i, text in enumerate(texts):
             text = text or ""
+            if self.direct and text.isascii():
+                text = text.lower()
             parts = re.split(r"[^\S\x1c-\x1f]+", text) if _CONTROL_GAPS.search(text) else text.split()
-            if text.isascii():
-                parts = [w.lower() for w in parts] if self.direct else parts
             words += parts
             counts[i + 1] = len(words)
         if new := list(set(words) - self.index.keys()):
