@@ -261,7 +261,7 @@ def similar_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
         tries = tries.groupBy("a").agg(F.min_by("b", turn_key).alias("b"), F.max_by("b", turn_key).alias("other"))
         found = stored(linked(tries.select("a", F.explode(F.array_distinct(F.array("b", "other"))).alias("b")), "tries"), "links")
         links, turn = stored(links.union(found), "links"), turn + 1
-        if found.count() * 10 < apart.select("a").distinct().count():
+        if found.count() * 10 <= apart.select("a").distinct().count():
             break
     # members still apart: compare them with all others of their blocks
     rest = shaped(open_blocks.selectExpr("key", "doc AS b", "component AS component_b"), "b")
