@@ -30,8 +30,8 @@ def retention_by_category(raw: DataFrame, cleaned: DataFrame, columns=RETENTION_
         F.coalesce("clean_rows", F.lit(0)).alias("clean_rows"))
     # one row per (column, value): the totals window runs on the small aggregate
     per_col = Window.partitionBy("column_name")
-    raw_share = 100.0 * F.col("raw_rows") / F.sum("raw_rows").over(per_col)
-    clean_share = 100.0 * F.col("clean_rows") / F.sum("clean_rows").over(per_col)
+    raw_share = 100.0 * F.col("raw_rows") / F.nullif(F.sum("raw_rows").over(per_col), F.lit(0))
+    clean_share = 100.0 * F.col("clean_rows") / F.nullif(F.sum("clean_rows").over(per_col), F.lit(0))
     return both.select(
         "column_name", "value", F.col("raw_rows").cast("long"), F.col("clean_rows").cast("long"),
         F.when(F.col("raw_rows") > 0, 100.0 * F.col("clean_rows") / F.col("raw_rows")).alias("retention_pct"),

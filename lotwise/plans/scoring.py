@@ -151,7 +151,7 @@ def interval_exceedance_vs_mad(spark: SparkSession, data_dir: str) -> DataFrame:
     c90 = iv.calibrate_global(test, iv.global_correction(calib, 0.10)).select("id", F.col("covered").alias("in90"))
     c99 = iv.calibrate_global(test, iv.global_correction(calib, 0.01)).select("id", F.col("covered").alias("in99"))
     z = residual_robust_z(spark, data_dir).select("id", "residual_flag")
-    j = c90.join(c99, "id").join(z, "id", "left")
+    j = c90.join(c99, "id").join(z, "id")
     flag = F.coalesce(F.col("residual_flag"), F.lit(False))
     from lotwise.functions.stats import count_if
     return j.agg(F.count(F.lit(1)).alias("rows"), count_if(~F.col("in90")).alias("outside_90"),

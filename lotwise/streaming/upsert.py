@@ -51,13 +51,14 @@ def listing_table(state: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Dat
     return out
 
 
-def batch_bounds(posts: DataFrame, batch_days: float = 1.0) -> list[tuple[dt.datetime, dt.datetime]]:
-    """Consecutive [start, end) scraped_at ranges of ``batch_days`` covering all posts."""
+def batch_bounds(posts: DataFrame, batch_days: float = 1.0,
+                 start: dt.datetime | None = None) -> list[tuple[dt.datetime, dt.datetime]]:
+    """Consecutive [start, end) scraped_at ranges of ``batch_days`` covering all posts, or those from ``start`` on."""
     r = posts.agg(F.min("scraped_at").alias("lo"), F.max("scraped_at").alias("hi")).first()
     if r["lo"] is None:
         return []
     step = dt.timedelta(days=batch_days)
-    bounds, start = [], r["lo"]
+    bounds, start = [], start or r["lo"]
     while start <= r["hi"]:
         bounds.append((start, start + step))
         start += step
@@ -66,23 +67,26 @@ def batch_bounds(posts: DataFrame, batch_days: float = 1.0) -> list[tuple[dt.dat
 
 def run_upsert(spark: SparkSession, posts: DataFrame, out_dir: str, batch_days: float = 1.0,
                rules: CleaningRules = DEFAULT_RULES, max_batches: int | None = None) -> DataFrame:
-    """Merges the posts batch by batch (resuming after the last recorded batch) and returns the table.
+    """Merges the posts batch by batch and returns the table.
+
+    A later run merges the last recorded interval again, on the state from
+    before it, so posts that arrived there after the stop are not lost; the
+    length of its batches may differ.
 
     ``max_batches`` stops after that many new batches (a controlled stop).
     """
     progress_dir = f"{out_dir}/progress"
-    done = -1
+    done = []
     try:
-        done = spark.read.parquet(progress_dir).agg(F.max("batch_no")).first()[0]
-        done = -1 if done is None else int(done)
+        done = sorted(spark.read.parquet(progress_dir).collect(), key=lambda r: r["batch_no"])  # one row per batch
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
-    state = spark.read.parquet(f"{out_dir}/state/v={done}") if done >= 0 else None
-    ran = 0
-    for i, (lo, hi) in enumerate(batch_bounds(posts, batch_days)):
-        if i <= done:
-            continue
+    last = done[-1] if done else None
+    before = [r["batch_no"] for r in done if r["end"] <= last["start"]]
+    state = spark.read.parquet(f"{out_dir}/state/v={before[-1]}") if before else None
+    ran = -1 if last else 0  # the repeated interval is not a new batch
+    for i, (lo, hi) in enumerate(batch_bounds(posts, batch_days, last and last["start"]), last["batch_no"] + 1 if last else 0):
         if max_batches is not None and ran >= max_batches:
             break
         batch = posts.filter((F.col("scraped_at") >= F.lit(lo)) & (F.col("scraped_at") < F.lit(hi)))
