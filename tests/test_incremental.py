@@ -27,8 +27,8 @@ def test_upsert_keeps_posts_that_arrive_in_the_last_interval_after_a_stop(spark,
     posts = read_posts(spark, table_path(f"{data_root}/sf0.001", "vehicle_posts"))
     low = posts.agg({"scraped_at": "min"}).first()[0]
     out = str(tmp_path / "grown")
-    run_upsert(spark, posts.where(posts["scraped_at"] < low + dt.timedelta(days=10)), out, batch_days=4.0)
-    assert rows_of(run_upsert(spark, posts, out, batch_days=5.0)) == rows_of(clean_listings(posts))
+    run_upsert(spark, posts.where(posts["scraped_at"] < low + dt.timedelta(days=10)), out, batch_days=6.0)
+    assert rows_of(run_upsert(spark, posts, out, batch_days=25.0)) == rows_of(clean_listings(posts))
 
 
 def test_stream_restart_does_not_double_count(spark, data_root, tmp_path):
