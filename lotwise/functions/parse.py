@@ -38,20 +38,12 @@ def is_missing_or_blank(c) -> Column:
     return _col(c).isNull() | is_blank(c)
 
 
-def is_decimal_text(c) -> Column:
-    return strip_ws(c).rlike(DECIMAL_PATTERN)
-
-
 def parse_decimal(c) -> Column:
     """Text to double after trimming; anything that is not a decimal number is null."""
     t = strip_ws(c)
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
 
 
-def is_iso_offset_text(c) -> Column:
-    return strip_ws(c).rlike(ISO_OFFSET_TS_PATTERN)
-
-
 def parse_offset_timestamp(c) -> Column:
     """ISO-8601 text with an offset to a timestamp (an instant); anything else is null."""
     t = strip_ws(c)

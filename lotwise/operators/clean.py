@@ -5,11 +5,12 @@ that fails a rule never hides a later copy of the same vehicle), and the
 core-column check runs after it (so a first post with no make still claims its
 VIN).  Deduplication keeps the first post per key in (scraped_at, id) order.
 
-Deduplication is one aggregation, not a window: the first post of a group is
-``min(struct(scraped_at, id, ...))``, which Spark combines map-side before the
+Deduplication is one aggregation, not a window: every column of the first post
+is a ``min_by`` over (scraped_at, id), which Spark combines map-side before the
 shuffle.  A hot key - a shared placeholder VIN, or thousands of posts with no
 make and model - therefore reaches its reducer as one partial row per map task
-instead of as all of its rows.
+instead of as all of its rows, and a column that the query doesn't use is
+neither read nor shuffled.
 """
 
 from __future__ import annotations
@@ -110,31 +111,36 @@ def has_vin(vin_col="VIN"):
     return v.isNotNull() & ~is_blank(v)
 
 
-def dedup_groups(candidates: DataFrame, payload=CLEAN_COLUMNS) -> DataFrame:
-    """One row per vehicle key with its row count and its first post.
-
-    Key: the exact raw VIN for rows with a VIN, else the normalised
-    (manufacturer, model, price, odometer) fingerprint with nulls equal.
-    Columns: ``vin_row`` (bool), ``rows`` (posts in the group, repeats
-    included) and ``first`` (struct of the first post by (scraped_at, id)).
-    """
+def vehicle_key() -> list:
+    """The raw VIN for rows with a VIN, else the (manufacturer, model, price, odometer) fingerprint, nulls equal."""
     hv = has_vin()
-    keyed = candidates.select(
+    return [
         hv.alias("vin_row"),
         F.when(hv, F.col("VIN")).alias("k_vin"),
         F.when(~hv, F.col("manufacturer")).alias("k_make"),
         F.when(~hv, F.col("model")).alias("k_model"),
         F.when(~hv, F.col("price")).alias("k_price"),
         F.when(~hv, F.col("odometer")).alias("k_odometer"),
-        F.struct("scraped_at", *payload).alias("post"),
-    )
-    return (keyed.groupBy("vin_row", "k_vin", "k_make", "k_model", "k_price", "k_odometer")
-            .agg(F.count(F.lit(1)).alias("rows"), F.min("post").alias("first")))
+    ]
+
+
+def dedup_groups(candidates: DataFrame, payload=CLEAN_COLUMNS) -> DataFrame:
+    """One row per vehicle key with its row count and its whole first post.
+
+    Columns: ``vin_row`` (bool), ``rows`` (posts in the group, repeats
+    included) and ``first`` (struct of ``payload``, which starts with the id, of
+    the first post by (scraped_at, id)).
+    """
+    return (candidates.groupBy(*vehicle_key())
+            .agg(F.count(F.lit(1)).alias("rows"), F.min(F.struct("scraped_at", *payload)).alias("first")))
 
 
-def first_posts(groups: DataFrame, rules: CleaningRules = DEFAULT_RULES, payload=CLEAN_COLUMNS) -> DataFrame:
-    """Surviving first posts of the dedup groups, after the core-column check."""
-    out = groups.select(*[F.col(f"first.{c}").alias(c) for c in payload])
+def first_posts(candidates: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """First post per vehicle key, after the core-column check; keeps every column but the two of arrival and raw year."""
+    columns = [c for c in candidates.columns if c not in ("scraped_at", "year_value")]
+    arrival = F.struct("scraped_at", "id")
+    out = (candidates.groupBy(*vehicle_key()).agg(*[F.min_by(c, arrival).alias(c) for c in columns])
+           .select(*columns))
     for c in rules.core_columns:
         out = out.filter(F.col(c).isNotNull())
     return out
@@ -142,8 +148,7 @@ def first_posts(groups: DataFrame, rules: CleaningRules = DEFAULT_RULES, payload
 
 def clean_listings(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """The cleaned listing table: one row per surviving post (columns ``CLEAN_COLUMNS``)."""
-    candidates = passing_rows(parse_posts(raw, rules), rules)
-    return first_posts(dedup_groups(candidates), rules)
+    return first_posts(passing_rows(parse_posts(raw, rules), rules), rules)
 
 
 def _funnel_from_counts(raw_counts: DataFrame, group_counts: DataFrame) -> DataFrame:
@@ -191,7 +196,7 @@ def cleaning_funnel_from(parsed: DataFrame, groups: DataFrame, rules: CleaningRu
 def cleaning_funnel(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Per-stage retention: rows after each rule, rows removed, retention percent."""
     parsed = parse_posts(raw, rules)
-    groups = dedup_groups(passing_rows(parsed, rules))
+    groups = dedup_groups(passing_rows(parsed, rules), ("id", *rules.core_columns))
     return cleaning_funnel_from(parsed, groups, rules)
 
 

@@ -16,13 +16,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwise import config as C
-from lotwise.functions.stats import median
+from lotwise.operators.quantiles import exact_quantiles, one_row
 from lotwise.operators.split import kfold_assignment
 
 MISSING = "missing"
 IMPUTE_NUMERIC = ("age", "odometer", "mileage_per_year", "cylinders_num")
 IMPUTE_CATEGORICAL = ("condition", "drive", "type", "paint_color", "size")
-MAX_VOCABULARY = 2000
 
 
 def _attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
@@ -34,7 +33,7 @@ def _attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
 
 def fit_medians(train: DataFrame, columns=IMPUTE_NUMERIC) -> DataFrame:
     """One-row frame of training medians (linear interpolation, nulls skipped)."""
-    return train.agg(*[median(F.col(c).cast("double")).alias(f"{c}__median") for c in columns])
+    return one_row(train, **exact_quantiles(train, {f"{c}__median": (F.col(c), 0.5) for c in columns}))
 
 
 def apply_medians(df: DataFrame, medians: DataFrame, columns=IMPUTE_NUMERIC) -> DataFrame:
@@ -119,19 +118,16 @@ def apply_frequency(df: DataFrame, cat: str, mapping: DataFrame, out: str = "fre
 def fit_vocabulary(train: DataFrame, columns) -> dict[str, list[str]]:
     """Sorted training levels per column (null as 'missing') minus the first level.
 
-    Low-cardinality columns only: the level lists are collected (bounded by
-    ``MAX_VOCABULARY`` per column) because the one-hot layout is part of the plan.
+    The level lists are collected, as the one-hot layout is part of the plan; a
+    column with about one level per row belongs into target encoding.
     """
     long = train.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("c"), F.coalesce(F.col(c).cast("string"), F.lit(MISSING)).alias("v"))
         for c in columns]))).distinct()
     levels: dict[str, list[str]] = {c: [] for c in columns}
-    rows = long.groupBy("c").agg(F.count(F.lit(1)).alias("n"), F.sort_array(F.collect_list("v")).alias("vs"))
-    for r in rows.collect():
-        if r["n"] > MAX_VOCABULARY:
-            raise ValueError(f"column {r['c']} has {r['n']} levels; encode it as high-cardinality")
-        levels[r["c"]] = sorted(r["vs"])[1:]
-    return levels
+    for c, v in long.collect():
+        levels[c].append(v)
+    return {c: sorted(vs)[1:] for c, vs in levels.items()}
 
 
 def one_hot_columns(vocab: dict[str, list[str]]):
@@ -146,13 +142,11 @@ def one_hot_columns(vocab: dict[str, list[str]]):
 
 def one_hot_long(df: DataFrame, vocab: dict[str, list[str]], key: str = "id") -> DataFrame:
     """Long form: one row per (row, column, vocabulary level) with value 0/1."""
-    structs = []
-    for c, levels in vocab.items():
+    def indicators(c: str, levels: list[str]):
         v = F.coalesce(F.col(c).cast("string"), F.lit(MISSING))
-        for lv in levels:
-            structs.append(F.struct(F.lit(c).alias("column_name"), F.lit(lv).alias("level"),
-                                    (v == F.lit(lv)).cast("int").alias("value")))
-    return df.select(key, F.inline(F.array(*structs)))
+        return F.transform(F.lit(levels), lambda level: F.struct(
+            F.lit(c).alias("column_name"), level.alias("level"), (v == level).cast("int").alias("value")))
+    return df.select(key, F.inline(F.concat(*[indicators(c, levels) for c, levels in vocab.items() if levels])))
 
 
 # composite preprocessor ----------------------------------------------------------------------

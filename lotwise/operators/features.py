@@ -77,8 +77,3 @@ def listing_features(cleaned: DataFrame) -> DataFrame:
 def description_keyword_features(cleaned: DataFrame) -> DataFrame:
     """Text features per cleaned listing (id plus the three text features)."""
     return add_description_features(cleaned).select("id", *TEXT_FEATURE_COLUMNS)
-
-
-def featurize(cleaned: DataFrame) -> DataFrame:
-    """Cleaned listings with all numeric and text features (the model table)."""
-    return add_description_features(add_listing_features(cleaned))

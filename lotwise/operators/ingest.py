@@ -6,9 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.functions.parse import (
-    is_decimal_text, is_iso_offset_text, norm_text, strip_ws,
-)
+from lotwise.functions.parse import norm_text, parse_decimal, parse_offset_timestamp, strip_ws
 from lotwise.functions.stats import quantiles
 from lotwise.operators.clean import DEFAULT_RULES, CleaningRules, has_vin, parse_posts, passing_rows
 
@@ -22,7 +20,7 @@ def _present(c: str):
 def parse_failures(raw: DataFrame) -> DataFrame:
     """Adds ``failed_fields``: comma-separated fields that are present but do not parse (or null)."""
     fails = [
-        F.when(_present(c) & ~(is_iso_offset_text(c) if c == "posting_date" else is_decimal_text(c)), F.lit(c))
+        F.when(_present(c) & (parse_offset_timestamp(c) if c == "posting_date" else parse_decimal(c)).isNull(), F.lit(c))
         for c in QUARANTINE_FIELDS
     ]
     joined = F.concat_ws(",", *fails)

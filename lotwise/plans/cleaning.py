@@ -7,11 +7,25 @@ from pyspark.sql import DataFrame, SparkSession
 from lotwise.operators import clean as cl
 from lotwise.operators import features as ft
 from lotwise.plans import inputs
+from lotwise.session import new_work_dir
+from lotwise.sources import write_table
 
 
 def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned listings: parsed, rule-filtered, deduplicated by VIN then fingerprint."""
-    return inputs.cleaned(spark, data_dir)
+    return clean_listings_job(spark, data_dir)
+
+
+def clean_listings_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the tables ``cleaned_listings`` and ``cleaning_funnel`` below ``out_dir``, replacing earlier ones.
+
+    Returns the cleaned listings as stored.  Without ``out_dir`` they go to a
+    new folder under the shared ``spark.checkpoint.dir``.
+    """
+    out = out_dir or new_work_dir(spark, "clean-listings")
+    stored = write_table(inputs.cleaned(spark, data_dir), f"{out}/cleaned_listings")
+    write_table(cleaning_funnel(spark, data_dir), f"{out}/cleaning_funnel")
+    return stored
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotwise.plans import inputs
 from lotwise.session import new_work_dir
+from lotwise.sources import table_path
 from lotwise.streaming.daily_counts import run_daily_post_counts
 from lotwise.streaming.upsert import run_upsert
 
 
 def streaming_daily_post_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Posts and median kept price per UTC posting day and state, computed as a stream."""
-    return run_daily_post_counts(spark, data_dir, out_dir or new_work_dir(spark, "daily-post-counts"))
+    return run_daily_post_counts(spark, table_path(data_dir, "vehicle_posts"), out_dir or new_work_dir(spark, "daily-post-counts"))
 
 
 def incremental_listing_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None,

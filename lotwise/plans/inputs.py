@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotwise.operators.clean import clean_listings
-from lotwise.operators.features import featurize
+from lotwise.operators.clean import clean_listings, first_posts, parse_posts, passing_rows
+from lotwise.operators.features import add_description_features, add_listing_features
+from lotwise.session import cut_lineage
 from lotwise.sources import read_posts, read_scores, read_sites, table_path
 
 
@@ -27,16 +28,19 @@ def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned listings with every numeric and text feature (lazy plan)."""
-    return featurize(cleaned(spark, data_dir))
+    """Cleaned listings with every numeric and text feature (lazy plan).
+
+    Text features are taken before deduplication, so no description is shuffled.
+    """
+    candidates = passing_rows(parse_posts(posts(spark, data_dir)))
+    return add_listing_features(first_posts(add_description_features(candidates, drop_text=True)))
 
 
-def model_table_checkpointed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model table written once to the shared checkpoint folder.
+def model_table_checkpointed(spark: SparkSession, data_dir: str, columns=("*",)) -> DataFrame:
+    """The model table, or some columns of it, written once to the shared checkpoint folder.
 
     Model fitting reads its input many times (one pass per tree level); the
     checkpoint cuts the cleaning plan out of every pass and survives the
     loss of executors.
     """
-    from lotwise.session import cut_lineage
-    return cut_lineage(model_table(spark, data_dir))
+    return cut_lineage(model_table(spark, data_dir).select(*columns))

@@ -11,15 +11,15 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwise.functions.stats import median
 from lotwise.operators import anomaly as an
 from lotwise.operators import evaluate as ev
 from lotwise.operators import intervals as iv
 from lotwise.operators import market as mk
 from lotwise.operators import models as mo
 from lotwise.operators import split as sp
+from lotwise.operators.quantiles import median_by
 from lotwise.plans import inputs
-from lotwise.session import new_work_dir
+from lotwise.session import cut_lineage, new_work_dir
 from lotwise.sources import export_csv, write_table
 
 REPORT_COLUMNS = (
@@ -99,7 +99,7 @@ def _structural_scores(features: DataFrame) -> DataFrame:
 
 def isolation_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Isolation-forest structural outlier score and top-1% flag per cleaned listing."""
-    return _structural_scores(inputs.model_table_checkpointed(spark, data_dir))
+    return _structural_scores(inputs.model_table_checkpointed(spark, data_dir, ("id", *an.STRUCTURAL_COLUMNS)))
 
 
 def suspicious_listing_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +107,7 @@ def suspicious_listing_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     feats = inputs.model_table_checkpointed(spark, data_dir)
     oof = mo.oof_predictions(feats)
     rows = feats.join(oof, "id").withColumn("residual_log", F.log1p("price") - F.col("pred_log"))
-    z = an.robust_z(rows)
+    z = an.robust_z(cut_lineage(rows))
     scored = z.join(_structural_scores(feats), "id")
     tiers = an.priority_tiers(an.add_predicted_price(scored), structural=F.col("if_flag"))
     return tiers.persist(StorageLevel.MEMORY_AND_DISK)
@@ -204,10 +204,11 @@ def interval_prediction_job(spark: SparkSession, data_dir: str, out_dir: str | N
     stored = spark.read.parquet(f"{out}/test_intervals")
     write_table(stored.filter(F.col("variant") == "standard").transform(ev.coverage_by_segment),
                 f"{out}/coverage_by_segment")
+    stored = stored.withColumn("width", F.col("upper_price") - F.col("lower_price"))
     return stored.groupBy("variant").agg(
         F.count(F.lit(1)).alias("test_rows"),
         F.avg(F.col("price").between(F.col("lower_price"), F.col("upper_price")).cast("double")).alias("coverage"),
-        median(F.col("upper_price") - F.col("lower_price")).alias("median_width"))
+    ).join(median_by(stored, "variant", "width"), "variant")
 
 
 # EDA fan-out -------------------------------------------------------------------------------
@@ -245,6 +246,7 @@ def market_eda_report(spark: SparkSession, data_dir: str, out_dir: str | None =
         path = f"{out}/{name}"
         write_table(build(feats), path)
         written.append((name, path))
+    feats.unpersist()
     parts = [spark.read.parquet(p).agg(F.lit(n).alias("table_name"), F.count(F.lit(1)).alias("rows"),
                                        F.lit(p).alias("path")) for n, p in written]
     result = parts[0]

@@ -8,8 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lotwise.operators import attrition, ingest, market, profile, text_reports
+from lotwise.operators.clean import clean_listings
 from lotwise.operators.features import add_description_features
 from lotwise.plans import inputs
+from lotwise.session import new_work_dir
+from lotwise.sources import write_table
 
 
 # raw profiles -------------------------------------------------------------------------------
@@ -36,7 +39,18 @@ def clean_before_after_describe(spark: SparkSession, data_dir: str) -> DataFrame
 
 def raw_parse_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows with a present but unparseable numeric or date field."""
-    return ingest.raw_parse_quarantine(inputs.posts(spark, data_dir))
+    return quarantine_job(spark, data_dir)
+
+
+def quarantine_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes ``quarantined_posts``, and ``cleaned_listings`` made of the other posts, below ``out_dir``.
+
+    Returns the quarantined rows as stored.
+    """
+    out = out_dir or new_work_dir(spark, "quarantine")
+    bad, good = ingest.split_quarantine(inputs.posts(spark, data_dir))
+    write_table(clean_listings(good), f"{out}/cleaned_listings")
+    return write_table(bad, f"{out}/quarantined_posts")
 
 
 def region_site_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,8 +16,10 @@ from lotwise.operators import intervals as iv
 from lotwise.operators import leakage as lk
 from lotwise.operators import split as sp
 from lotwise.operators.ingest import latest_price_scores
+from lotwise.operators.quantiles import median_by
 from lotwise.operators.text_reports import keyword_flag
 from lotwise.plans import inputs
+from lotwise.session import cut_lineage
 
 DEFAULT_MODEL = "gbm_v3"
 
@@ -57,6 +59,7 @@ def error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 def _band_rows(spark, data_dir, model_name=DEFAULT_MODEL):
     rows = scored_listings(spark, data_dir, model_name).filter(
         F.col("lower_log").isNotNull() & F.col("upper_log").isNotNull())
+    rows = cut_lineage(rows.select("id", "role", "price", "age", "y", "lower_log", "upper_log"))
     return rows.filter(F.col("role") == "calib"), rows.filter(F.col("role") == "test")
 
 
@@ -96,15 +99,15 @@ def interval_width_trend(spark: SparkSession, data_dir: str, n_bins: int = 29) -
     """Median calibrated width in equal price bins up to the 99th price percentile."""
     t = _calibrated_test(spark, data_dir).withColumn("width", F.col("upper_price") - F.col("lower_price"))
     from lotwise.operators.market import _attach
-    from lotwise.functions.stats import median, quantile
+    from lotwise.functions.stats import quantile
     cap = t.agg(quantile("price", 0.99).alias("cap"))
     x, w = F.col("price"), F.col("cap") / n_bins
     raw_bin = F.ceil(x / w)
     b = F.when(x <= (raw_bin - 1) * w, raw_bin - 1).when(x > raw_bin * w, raw_bin + 1).otherwise(raw_bin)
     binned = _attach(t.select("price", "width"), cap).filter(x <= F.col("cap")) \
         .withColumn("bin", F.least(F.greatest(b, F.lit(1)), F.lit(n_bins)).cast("int"))
-    return binned.groupBy("bin").agg(F.first("cap").alias("cap"), F.count(F.lit(1)).alias("rows"),
-                                     median("width").alias("median_width")).select(
+    stats = binned.groupBy("bin").agg(F.first("cap").alias("cap"), F.count(F.lit(1)).alias("rows"))
+    return stats.join(median_by(binned, "bin", "width"), "bin").select(
         "bin", (F.col("bin") * F.col("cap") / n_bins).alias("bin_upper"), "rows", "median_width")
 
 
@@ -112,7 +115,8 @@ def interval_width_trend(spark: SparkSession, data_dir: str, n_bins: int = 29) -
 
 def _residual_rows(spark, data_dir):
     rows = scored_listings(spark, data_dir, DEFAULT_MODEL).filter(F.col("pred_log").isNotNull())
-    return an.robust_z(rows.withColumn("residual_log", F.col("y") - F.col("pred_log")))
+    return an.robust_z(cut_lineage(rows.select(
+        "id", "price", "pred_log", "mileage_per_year", "cylinders_num", (F.col("y") - F.col("pred_log")).alias("residual_log"))))
 
 
 def residual_robust_z(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,12 +62,13 @@ def read_sites(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SITES_SCHEMA).parquet(path)
 
 
-def write_table(df: DataFrame, path: str, partition_by=None) -> None:
-    """Write a table as Parquet, replacing earlier output at ``path``."""
+def write_table(df: DataFrame, path: str, partition_by=None) -> DataFrame:
+    """Write a table as Parquet, replacing earlier output at ``path``, and return it as stored."""
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def export_csv(df: DataFrame, path: str) -> None:

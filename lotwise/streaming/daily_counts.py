@@ -1,10 +1,10 @@
 """Streaming count of posts per UTC posting day and state, with late posts.
 
-The stream keys its state by event time (the posting timestamp) under a
-watermark a little wider than the longest allowed delivery delay, so a post
-scraped up to 60 days after it was posted still lands in its day, while state
-for older days is dropped.  Repeated deliveries of a post are removed by a
-watermark-bounded deduplication on (id, posting time).
+A post counts in the day it was posted, however late it is delivered, so the
+result doesn't depend on how files are dealt to batches.  The stream therefore
+keeps, spread over its state partitions, the (id, posting time) of every post,
+which also removes repeated deliveries.  Where state must stay bounded, name a
+``lateness``: posts delivered later than that may then be left out.
 
 Each micro-batch's updated rows are written under their batch id; a replayed
 batch overwrites its own folder, so a restart never double counts.  The final
@@ -20,33 +20,32 @@ from lotwise import config as C
 from lotwise.functions.parse import norm_text, parse_decimal, parse_offset_timestamp, utc_date
 from lotwise.sources import POSTS_SCHEMA
 
-LATENESS = "61 days"
 
-
-def daily_post_counts(posts: DataFrame, lateness: str = LATENESS, price_min: float = C.PRICE_MIN,
+def daily_post_counts(posts: DataFrame, lateness: str | None = None, price_min: float = C.PRICE_MIN,
                       price_max: float = C.PRICE_MAX) -> DataFrame:
     """Per (UTC posting day, state): distinct posts and the median kept price (works on a stream)."""
     p = posts.select(
         "id", parse_offset_timestamp("posting_date").alias("posted"), norm_text("state").alias("state"),
         parse_decimal("price").alias("price"))
-    p = p.filter(F.col("posted").isNotNull()).withWatermark("posted", lateness).dropDuplicates(["id", "posted"])
+    p = p.filter(F.col("posted").isNotNull())
+    p = (p.withWatermark("posted", lateness) if lateness else p).dropDuplicates(["id", "posted"])
     kept = F.when(F.col("price").between(price_min, price_max), F.col("price"))
     return (p.groupBy(F.window("posted", "1 day").alias("w"), "state")
             .agg(F.count(F.lit(1)).alias("posts"), F.median(kept).alias("median_price"))
             .select(utc_date(F.col("w.start")).alias("day"), "state", "posts", "median_price"))
 
 
-def run_daily_post_counts(spark: SparkSession, source_dir: str, out_dir: str,
-                          file_glob: str = "vehicle_posts.parquet", files_per_batch: int | None = None) -> DataFrame:
-    """Runs (or resumes) the stream over the Parquet files in ``source_dir`` until it has read them all.
+def run_daily_post_counts(spark: SparkSession, table: str, out_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Runs (or resumes) the stream over a Parquet table, a file or a folder of part files, until it has read them all.
 
     State and progress live in ``out_dir/checkpoint``; batch results in
     ``out_dir/updates``.  Returns the final table.
     """
-    reader = spark.readStream.schema(POSTS_SCHEMA).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(POSTS_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    counts = daily_post_counts(reader.parquet(source_dir))
+    folder, name = table.rstrip("/").rsplit("/", 1)
+    counts = daily_post_counts(reader.parquet(f"{folder}/{{{name}}}"))  # as a pattern, a stream may also name a single file
     updates = f"{out_dir}/updates"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:

@@ -1,6 +1,9 @@
 from pyspark.sql import functions as F
 
 from lotwise.operators.clean import clean_listings, cleaning_funnel, parse_posts
+from lotwise.operators.ingest import split_quarantine
+from lotwise.plans.cleaning import clean_listings_job
+from lotwise.plans.profiling import depreciation_curve
 from rows import at, posts_frame
 
 
@@ -78,3 +81,26 @@ def test_funnel_laws(spark):
 def test_funnel_of_empty_input(spark):
     f = cleaning_funnel(posts_frame(spark, [dict(id=1)]).filter(F.lit(False))).collect()
     assert all(r["rows_after"] == 0 and r["retention_pct"] == 0.0 for r in f)
+
+
+def test_scan_reads_only_the_columns_that_a_report_uses(spark, data_root):
+    plan = depreciation_curve(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "ReadSchema" in line]
+    assert scans
+    for column in ("description", "lat", "long", "region"):
+        assert not any(f"{column}:" in line or f"{column}#" in line for line in scans)
+
+
+def test_impossible_date_goes_to_quarantine(spark):
+    rows = [dict(id=1), dict(id=2, posting_date="2021-02-30T10:00:00-0500"), dict(id=3, price="ask")]
+    bad, good = split_quarantine(posts_frame(spark, rows))
+    assert {(r["id"], r["failed_fields"]) for r in bad.collect()} == {(2, "posting_date"), (3, "price")}
+    assert [r["id"] for r in good.collect()] == [1]
+
+
+def test_cleaning_job_writes_table_and_funnel(spark, data_root, tmp_path):
+    clean_listings_job(spark, f"{data_root}/sf0.001", str(tmp_path))
+    stored = clean_listings_job(spark, f"{data_root}/sf0.001", str(tmp_path))  # replaces, doesn't add
+    assert spark.read.parquet(f"{tmp_path}/cleaned_listings").count() == stored.count() > 0
+    funnel = {r["stage"]: r["rows_after"] for r in spark.read.parquet(f"{tmp_path}/cleaning_funnel").collect()}
+    assert funnel["core_not_null"] == stored.count()

@@ -62,4 +62,11 @@ def test_preprocessor_aligns_columns(spark):
     assert tr.count() == 60 and te.count() == 1
     row = te.select("features", "age_missing", "model_te").first()
     assert row["age_missing"] == 1 and len(row["features"]) == len(pre.feature_names)
-    assert F is not None
+
+
+def test_one_hot_takes_a_column_of_thousands_of_levels(spark):
+    df = spark.range(3000).selectExpr("id", "concat('v', id) AS c")
+    vocab = fit_vocabulary(df, ["c"])
+    assert len(vocab["c"]) == 2999
+    ones = one_hot_long(df.where("id < 3"), vocab).where("value = 1")
+    assert {(r["id"], r["level"]) for r in ones.collect()} == {(1, "v1"), (2, "v2")}

@@ -1,11 +1,13 @@
 import datetime as dt
-import os
+
+from pyspark.sql import functions as F
 
 from lotwise.operators.clean import clean_listings
 from lotwise.sources import read_posts, table_path
 from lotwise.streaming.daily_counts import DAILY_POST_COUNTS_SQL, run_daily_post_counts
 from lotwise.streaming.upsert import UPSERT_COLUMNS, run_upsert
 from frames import duck, mismatches
+from rows import posts_frame
 
 
 def rows_of(df):
@@ -31,24 +33,25 @@ def test_upsert_keeps_posts_that_arrive_in_the_last_interval_after_a_stop(spark,
     assert rows_of(run_upsert(spark, posts, out, batch_days=25.0)) == rows_of(clean_listings(posts))
 
 
-def test_stream_restart_does_not_double_count(spark, data_root, tmp_path):
+def test_stream_resumes_on_a_grown_table_without_counting_twice(spark, data_root, tmp_path):
     data_dir = f"{data_root}/sf0.001"
     posts = read_posts(spark, table_path(data_dir, "vehicle_posts"))
-    src = tmp_path / "src"
-    ordered = posts.orderBy("scraped_at", "id")
-    n = ordered.count()
-    first = ordered.limit(n // 2)
-    first.write.parquet(str(src / "part1"))
-    out = str(tmp_path / "out")
-    run_daily_post_counts(spark, str(src / "part1"), out, file_glob="*.parquet")
-    # the same stream resumes on a folder that has grown; its first file is not read again
-    rest = ordered.subtract(first)
-    rest.write.parquet(str(src / "part2"))
-    os.makedirs(src / "all", exist_ok=True)
-    for part in ("part1", "part2"):
-        for f in os.listdir(src / part):
-            if f.endswith(".parquet"):
-                os.link(src / part / f, src / "all" / f"{part}-{f}")
-    got = run_daily_post_counts(spark, str(src / "all"), str(tmp_path / "out2"), file_glob="*.parquet")
+    table, out = str(tmp_path / "posts.parquet"), str(tmp_path / "out")
+    early = F.col("id") % 2 == 0
+    posts.where(early).repartition(2).write.parquet(table)
+    run_daily_post_counts(spark, table, out)
+    posts.where(~early).write.mode("append").parquet(table)
+    got = run_daily_post_counts(spark, table, out)
     want = duck(data_dir).execute(DAILY_POST_COUNTS_SQL).df()
     assert mismatches(got.toPandas(), want) == []
+
+
+def test_late_posts_count_in_their_day_however_files_are_batched(spark, tmp_path):
+    table = str(tmp_path / "late.parquet")
+    days = ["2021-05-01T00:00:00+0000", "2021-05-02T00:00:00+0000", "2021-02-01T00:00:00+0000"]  # the last is 90 days late
+    for i, day in enumerate(days):
+        posts_frame(spark, [dict(id=i, posting_date=day, price="4000")]).coalesce(1).write.mode("append").parquet(table)
+    one = run_daily_post_counts(spark, table, str(tmp_path / "one"))
+    each = run_daily_post_counts(spark, table, str(tmp_path / "each"), files_per_batch=1)
+    assert sorted(map(tuple, one.collect())) == sorted(map(tuple, each.collect()))
+    assert each.count() == 3
