@@ -3,15 +3,18 @@
 A held-out row t is contaminated when a training row r has the same
 (manufacturer, model, year) - nulls equal - and |odometer difference| <= b
 and |price difference| / max(prices, 1) <= p.  Rows are bucketed by
-odometer with width b; each held-out row probes its own and both neighbouring
-buckets, so the join is an equi-join on (make, model, year, bucket) followed
-by the exact band filter.  Every true match shares a probed bucket, and no
-pair farther apart than one bucket is ever formed.
+odometer with width b and by log price with width -ln(1 - p); each held-out row
+probes its own and the neighbouring buckets, so the join is an equi-join on
+(make, model, year, both buckets) followed by the exact band filter.  Every true
+match shares a probed bucket, and no pair farther apart than one bucket in either
+is ever formed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KEY_COLUMNS = ("manufacturer", "model", "year")
@@ -29,8 +32,20 @@ def _combos(df: DataFrame, key_cols, weighted: bool) -> DataFrame:
     return df.select(*cols).distinct()
 
 
-def _pairs(held_out: DataFrame, train: DataFrame, odo_band: float, key_cols=KEY_COLUMNS) -> DataFrame:
-    """Candidate pairs of held-out and training value combinations in neighbouring odometer buckets.
+def _price_bucket(price_band: float) -> Column:
+    """Log-price bucket; prices within the band differ by one bucket at most.  A band of 1 or more allows any price."""
+    if price_band >= 1:
+        return F.lit(0).cast("long")
+    width = max(-math.log1p(-price_band), 1e-6) * (1 + 1e-9)  # a little wider, so that rounding parts no pair
+    return F.floor(F.log(F.greatest(F.col("price"), F.lit(1.0))) / width)
+
+
+def _neighbours(bucket: Column) -> Column:
+    return F.explode(F.array(*[bucket + d for d in (-1, 0, 1)]))
+
+
+def _pairs(held_out: DataFrame, train: DataFrame, odo_band: float, price_band: float, key_cols=KEY_COLUMNS) -> DataFrame:
+    """Candidate pairs of held-out and training value combinations in neighbouring odometer and price buckets.
 
     Both sides are reduced to distinct value combinations first (the training
     side keeps a row count ``w``), so a vehicle re-posted many times forms one
@@ -38,12 +53,14 @@ def _pairs(held_out: DataFrame, train: DataFrame, odo_band: float, key_cols=KEY_
     """
     t = _combos(held_out, key_cols, weighted=False).select(
         *[F.col(c).alias(f"t_{c}") for c in key_cols], F.col("odometer").alias("t_odometer"),
-        F.col("price").alias("t_price"),
-        F.explode(F.array(*[F.floor(F.col("odometer") / odo_band) + d for d in (-1, 0, 1)])).alias("bucket"))
+        F.col("price").alias("t_price"), _price_bucket(price_band).alias("own_price_bucket"),
+        _neighbours(F.floor(F.col("odometer") / odo_band)).alias("bucket"))
+    t = t.select("*", _neighbours(F.col("own_price_bucket")).alias("price_bucket"))
     r = _combos(train, key_cols, weighted=True).select(
         *[F.col(c).alias(f"r_{c}") for c in key_cols], F.col("odometer").alias("r_odometer"),
-        F.col("price").alias("r_price"), "w", F.floor(F.col("odometer") / odo_band).alias("bucket"))
-    cond = [t["bucket"] == r["bucket"]] + [t[f"t_{c}"].eqNullSafe(r[f"r_{c}"]) for c in key_cols]
+        F.col("price").alias("r_price"), "w", F.floor(F.col("odometer") / odo_band).alias("bucket"),
+        _price_bucket(price_band).alias("price_bucket"))
+    cond = [t["bucket"] == r["bucket"], t["price_bucket"] == r["price_bucket"]] + [t[f"t_{c}"].eqNullSafe(r[f"r_{c}"]) for c in key_cols]
     pairs = t.join(r, cond)
     return pairs.select(*[f"t_{c}" for c in (*key_cols, *_COMBO)], "w",
                         F.abs(F.col("t_odometer") - F.col("r_odometer")).alias("d_odo"),
@@ -60,7 +77,7 @@ def _back_to_rows(held_out: DataFrame, per_combo: DataFrame, key_cols) -> DataFr
 def near_duplicate_matches(held_out: DataFrame, train: DataFrame, odo_band: float = 500.0,
                            price_band: float = 0.05, key_cols=KEY_COLUMNS) -> DataFrame:
     """One row per contaminated held-out id with the number of matching training rows."""
-    p = _pairs(held_out, train, odo_band, key_cols)
+    p = _pairs(held_out, train, odo_band, price_band, key_cols)
     hit = (F.col("d_odo") <= odo_band) & (F.col("d_price") <= price_band)
     per_combo = p.filter(hit).groupBy(*[f"t_{c}" for c in (*key_cols, *_COMBO)]).agg(
         F.sum("w").alias("matches"))
@@ -68,9 +85,8 @@ def near_duplicate_matches(held_out: DataFrame, train: DataFrame, odo_band: floa
 
 
 def band_sweep(held_out: DataFrame, train: DataFrame, bands=DEFAULT_BANDS, key_cols=KEY_COLUMNS) -> DataFrame:
-    """Contaminated counts for several bands from one join at the widest odometer band."""
-    widest = max(b for b, _ in bands)
-    p = _pairs(held_out, train, widest, key_cols)
+    """Contaminated counts for several bands from one join at the widest odometer and price bands."""
+    p = _pairs(held_out, train, max(b for b, _ in bands), max(q for _, q in bands), key_cols)
     per_combo = p.groupBy(*[f"t_{c}" for c in (*key_cols, *_COMBO)]).agg(*[
         F.max(((F.col("d_odo") <= b) & (F.col("d_price") <= q)).cast("int")).alias(f"hit{i}")
         for i, (b, q) in enumerate(bands)])

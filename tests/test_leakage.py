@@ -1,6 +1,6 @@
 import itertools
 
-from lotwise.operators.leakage import band_sweep, near_duplicate_matches
+from lotwise.operators.leakage import _pairs, band_sweep, near_duplicate_matches
 
 COLS = "id long, manufacturer string, model string, year int, odometer double, price double"
 
@@ -26,3 +26,13 @@ def test_band_join_matches_brute_force(spark):
         assert got == brute(test, train, b, p)
     sweep = {x["odometer_band"]: x["contaminated"] for x in band_sweep(t, r).collect()}
     assert sweep == {b: len(brute(test, train, b, p)) for b, p in ((250.0, 0.02), (500.0, 0.05), (1000.0, 0.10))}
+
+
+def test_dense_cell_forms_pairs_of_similar_prices_only(spark):
+    # one popular car with almost the same mileage everywhere
+    rows = [(i, "ford", "f", 2015, 50_000.0 + i % 7, 500.0 * 1.011 ** i) for i in range(400)]
+    test, train = rows[::4], [r for r in rows if r[0] % 4]
+    t, r = spark.createDataFrame(test, COLS), spark.createDataFrame(train, COLS)
+    assert _pairs(t, r, 500.0, 0.05).count() < len(test) * len(train) / 10
+    got = {x["id"]: x["matches"] for x in near_duplicate_matches(t, r).collect()}
+    assert got == brute(test, train, 500.0, 0.05)
