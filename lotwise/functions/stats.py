@@ -3,8 +3,8 @@
 Exact quantiles use Spark's ``percentile`` (linear interpolation between order
 statistics, the same definition as pandas and DuckDB's ``quantile_cont``).  It
 keeps a value -> count map per group, which is small for heaped, bounded
-fields such as price or odometer.  Operators over unbounded continuous values
-take ``exact=False`` to switch to ``percentile_approx`` at cluster scale.
+fields such as price or odometer.  For continuous values over many rows use
+``lotwise.operators.quantiles``, which holds no such map.
 """
 
 from __future__ import annotations
