@@ -103,32 +103,31 @@ def _sketches(grams: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.packbits(np.hstack([bits.reshape(texts, -1), parity.reshape(texts, -1)]), axis=1).view(np.int64)
 
 
-def _classes(k: int):
-    """Size, identity and sketch of each document's shingle set."""
+def _profiles(k: int, percent: int):
+    """Size, identity, sketch and block keys of each document's shingle set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             grams, first = shingle_sets(batch.column(1), k)
             sums = np.cumsum(np.append(np.uint64(0), mix(grams)), dtype=np.uint64)
             n = np.diff(first)
             own = mix((sums[first[1:]] - sums[first[:-1]]) ^ n.astype(np.uint64)).view(np.int64)
+            none = np.empty(0, np.uint64)
+            keys = [_blocks(grams[a:b], percent) if b > a else none for a, b in zip(first[:-1], first[1:])]
+            ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
             yield pa.record_batch({"doc_id": batch.column(0), "n_shingles": n, "class": own}
-                                  | dict(zip(SKETCH, _sketches(grams, first).T.copy())))
+                                  | dict(zip(SKETCH, _sketches(grams, first).T.copy()))
+                                  | {"keys": pa.ListArray.from_arrays(ends, np.concatenate([none, *keys]).view(np.int64))})
     return run
 
 
-def _block_rows(k: int, percent: int, known=None):
-    """``key, doc`` for each block; with a filter, only of keys that may be shared."""
+def _block_rows(known):
+    """``key, doc`` for each block of a document whose key may be in the filter."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            grams, first = shingle_sets(batch.column(1), k)
-            ids = batch.column(0).to_numpy()
-            keys, docs = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-            for i in np.flatnonzero(np.diff(first)):
-                own = _blocks(grams[first[i]:first[i + 1]], percent)
-                own = own[may_hold(known.value, own)] if known else own
-                keys.append(own)
-                docs.append(np.full(len(own), ids[i]))
-            yield pa.record_batch({"key": np.concatenate(keys).view(np.int64), "doc": np.concatenate(docs)})
+            keys = batch.column(1).flatten().to_numpy()
+            docs = np.repeat(batch.column(0).to_numpy(), batch.column(1).value_lengths().to_numpy())
+            keep = may_hold(known.value, keys.view(np.uint64))
+            yield pa.record_batch({"key": keys[keep], "doc": docs[keep]})
     return run
 
 
@@ -205,19 +204,19 @@ def similar_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     spark = docs.sparkSession
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     known = rows.where("doc_id is not null and text is not null")
-    sets = stored(rows.mapInArrow(_classes(k), "doc_id long, n_shingles long, class long, " + ", ".join(f"{c} long" for c in SKETCH)),
+    sketches = ", ".join(f"{c} long" for c in SKETCH)
+    sets = stored(rows.mapInArrow(_profiles(k, percent), f"doc_id long, n_shingles long, class long, {sketches}, keys array<long>"),
                   "shingle-sets")
     classes = sets.where("n_shingles > 0 and doc_id is not null").groupBy("class").agg(F.min("doc_id").alias("doc"))
     shapes = (sets.where("n_shingles > 0").join(classes, "class").where("doc_id = doc").dropDuplicates(["doc"])
               .selectExpr("doc", "n_shingles AS n", *SKETCH))
 
     # blocks that two or more documents share
-    keys = (known.mapInArrow(_block_rows(k, percent), "key long, doc long").groupBy("key").count().where("count > 1")
-            .select("key").persist())
+    held = sets.where("n_shingles > 0 and doc_id is not null").select("doc_id", "keys")
+    keys = held.select(F.explode("keys").alias("key")).groupBy("key").count().where("count > 1").select("key").persist()
     bitmap = spark.sparkContext.broadcast(collect_filter(keys, "key", keys.count()))
     keys.unpersist()
-    blocks = stored(known.mapInArrow(_block_rows(k, percent, bitmap), "key long, doc long")
-                    .join(classes, "doc", "left_semi"), "blocks")
+    blocks = stored(held.mapInArrow(_block_rows(bitmap), "key long, doc long").join(classes, "doc", "left_semi"), "blocks")
     shared = blocks.groupBy("key").agg(F.min("doc").alias("pivot"), F.max("doc").alias("last")).where("pivot < last")
     members = blocks.join(shared.select("key", "pivot"), "key")
 
