@@ -174,20 +174,21 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Each pass links every node to the smallest neighbour of its neighbourhood
     (large star, then small star), so long chains shorten quickly.  Passes end
-    when no link changes.
+    when each node has one link, to a node that has no smaller neighbour.
     """
     edges = stored(links.where("a <> b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct(), "links")
     while True:
+        branching = edges.groupBy("a").count().where("count > 1").select("a")
+        chained = edges.join(edges.select(F.col("a").alias("b")).distinct(), "b", "left_semi").select("a")
+        if branching.isEmpty() and chained.isEmpty():
+            return edges.selectExpr("a AS node", "b AS component")
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
         large = both.join(least, "a").where("b > a").selectExpr("b AS a", "low AS b").where("a <> b").distinct()
         least = large.groupBy("a").agg(F.min("b").alias("low"))
         small = (large.join(least, "a").where("b <> low").selectExpr("b AS a", "low AS b")
                  .union(least.selectExpr("a", "low AS b"))).where("a <> b").distinct()
-        after = stored(small, "links")
-        if edges.count() == after.count() and after.exceptAll(edges).isEmpty():
-            return after.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component"))
-        edges = after
+        edges = stored(small, "links")
 
 
 def similar_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", k: int = SHINGLE_WORDS,
@@ -231,6 +232,8 @@ def similar_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     def linked(pairs: DataFrame, name: str) -> DataFrame:
         """Pairs whose texts have the similarity."""
         pairs = stored(pairs, name)
+        if pairs.isEmpty():
+            return pairs
         ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().persist()
         spread = ids.mapInArrow(_spread, "hash long")
         wanted = spark.sparkContext.broadcast(collect_filter(spread, "hash", ids.count()))
@@ -245,13 +248,15 @@ def similar_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     links = stored(linked(stars, "stars"), "links")
     turn = 0
     while True:
-        joined = connected_components(links)
-        grouped = (members.join(joined, members["doc"] == joined["node"], "left")
+        components = connected_components(links)
+        grouped = (members.join(components, members["doc"] == components["node"], "left")
                    .select("key", "doc", F.coalesce("component", "doc").alias("component")))
         sizes = grouped.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
         main = (sizes.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count(F.lit(1)).alias("parts"))
                 .where("parts > 1"))
         open_blocks = stored(grouped.join(main, "key"), "open-blocks")
+        if open_blocks.isEmpty():
+            break
         apart = open_blocks.where("component <> main").selectExpr("key", "doc AS a", "component AS component_a")
         picks = [F.min_by("doc", F.xxhash64("doc", F.lit(turn * PARTNERS + i))) for i in range(PARTNERS)]
         partners = open_blocks.where("component = main").groupBy("key").agg(F.array_distinct(F.array(*picks)).alias("partners"))
@@ -261,12 +266,12 @@ def similar_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
         found = stored(linked(tries.select("a", F.explode(F.array_distinct(F.array("b", "other"))).alias("b")), "tries"), "links")
         links, turn = stored(links.union(found), "links"), turn + 1
         if found.count() * 10 <= apart.select("a").distinct().count():
+            # members still apart: compare them with all others of their blocks
+            rest = shaped(open_blocks.selectExpr("key", "doc AS b", "component AS component_b"), "b")
+            pairs = (shaped(apart, "a").join(rest, "key").where(_allowed(percent) & (F.col("component_a") != F.col("component_b")))
+                     .selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct())
+            components = connected_components(links.union(linked(pairs, "remaining-pairs")))
             break
-    # members still apart: compare them with all others of their blocks
-    rest = shaped(open_blocks.selectExpr("key", "doc AS b", "component AS component_b"), "b")
-    pairs = (shaped(apart, "a").join(rest, "key").where(_allowed(percent) & (F.col("component_a") != F.col("component_b")))
-             .selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct())
-    components = connected_components(links.union(linked(pairs, "remaining-pairs")))
 
     labels = (classes.join(components, classes["doc"] == components["node"], "left")
               .select("class", F.coalesce("component", "doc").alias("component")))
