@@ -38,3 +38,12 @@ q AS (SELECT max(CASE WHEN i = floor(p) THEN s END)
 t AS (SELECT id, price, lower_log - q AS cal_lower_log, upper_log + q AS cal_upper_log FROM b, q WHERE role = 'test')
 SELECT id, cal_lower_log, cal_upper_log, exp(cal_lower_log) - 1 AS lower_price, exp(cal_upper_log) - 1 AS upper_price,
        price BETWEEN exp(cal_lower_log) - 1 AND exp(cal_upper_log) - 1 AS covered FROM t"""
+
+RESIDUAL_Z_HISTOGRAM_SQL = "WITH z AS (" + RESIDUAL_ROBUST_Z_SQL + """),
+x AS (SELECT greatest(least(residual_z, 10), -10) AS x FROM z WHERE residual_z IS NOT NULL),
+span AS (SELECT min(x) - CASE WHEN min(x) = max(x) THEN 0.5 ELSE 0 END AS low,
+                max(x) + CASE WHEN min(x) = max(x) THEN 0.5 ELSE 0 END AS high FROM x),
+bins AS (SELECT CAST(i AS INTEGER) AS bin, low + (high - low) * i / 80 AS bin_lower, low + (high - low) * (i + 1) / 80 AS bin_upper
+         FROM span, range(80) r(i) WHERE low IS NOT NULL)
+SELECT bin, bin_lower, bin_upper, count(x) AS rows
+FROM bins LEFT JOIN x ON x >= bin_lower AND (x < bin_upper OR bin = 79) GROUP BY ALL"""

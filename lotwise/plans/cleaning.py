@@ -8,7 +8,7 @@ from lotwise.operators import clean as cl
 from lotwise.operators import features as ft
 from lotwise.plans import inputs
 from lotwise.session import new_work_dir
-from lotwise.sources import write_table
+from lotwise.sources import read_posts_csv, table_path, write_table
 
 
 def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +28,14 @@ def clean_listings_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     return stored
 
 
+def import_posts_csv(spark: SparkSession, csv_path: str, out_dir: str | None = None) -> DataFrame:
+    """Write posts delivered as CSV files to the table ``vehicle_posts`` below ``out_dir``; returns it as stored.
+
+    Without ``out_dir`` it goes to a new folder under the shared ``spark.checkpoint.dir``.
+    """
+    return write_table(read_posts_csv(spark, csv_path), table_path(out_dir or new_work_dir(spark, "imported-posts"), "vehicle_posts"))
+
+
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows left and removed by each cleaning stage."""
     return cl.cleaning_funnel(inputs.posts(spark, data_dir))

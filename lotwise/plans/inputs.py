@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lotwise.operators.clean import clean_listings, first_posts, parse_posts, passing_rows
 from lotwise.operators.features import add_description_features, add_listing_features
 from lotwise.session import cut_lineage
-from lotwise.sources import read_posts, read_scores, read_sites, table_path
+from lotwise.sources import read_closings, read_posts, read_scores, read_sites, table_path
 
 
 def posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +22,10 @@ def sites(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_sites(spark, table_path(data_dir, "region_sites"))
 
 
+def closings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_closings(spark, table_path(data_dir, "listing_closings"))
+
+
 def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned listings of the folder's raw posts (lazy plan)."""
     return clean_listings(posts(spark, data_dir))

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotwise.operators import attrition, ingest, market, profile, text_reports
+from lotwise.operators import attrition, closings, ingest, market, profile, state_prices, text_reports
 from lotwise.operators.clean import clean_listings
 from lotwise.operators.features import add_description_features
 from lotwise.plans import inputs
@@ -189,3 +189,13 @@ def junk_rule_report(spark, data_dir):
 
 def broad_keyword_flags(spark, data_dir):
     return text_reports.broad_keyword_flags(inputs.cleaned(spark, data_dir))
+
+
+def days_on_market_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median days to a sale and share sold within 30 days per manufacturer, unsold listings included."""
+    return closings.days_on_market(inputs.cleaned(spark, data_dir), inputs.closings(spark, data_dir))
+
+
+def mix_adjusted_state_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each state's listings cost against the same cars in other states."""
+    return state_prices.mix_adjusted_state_prices(inputs.model_table(spark, data_dir))

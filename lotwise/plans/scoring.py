@@ -124,6 +124,11 @@ def residual_robust_z(spark: SparkSession, data_dir: str) -> DataFrame:
     return _residual_rows(spark, data_dir).select("id", "residual_log", "residual_z", "residual_flag", "direction")
 
 
+def residual_z_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of residual_robust_z in 80 equal bins of z, clipped to 10 on either side."""
+    return an.clipped_histogram(_residual_rows(spark, data_dir), "residual_z")
+
+
 def _tiers(spark, data_dir):
     return an.priority_tiers(an.add_predicted_price(_residual_rows(spark, data_dir)))
 

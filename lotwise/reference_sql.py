@@ -1,9 +1,9 @@
 """Reference SQL (DuckDB) of every query whose result it can state exactly, keyed by query name.
 
-Each text runs over views named vehicle_posts, price_scores and region_sites.
+Each text runs over views named vehicle_posts, price_scores, listing_closings and region_sites.
 """
 
-from lotwise.operators import clean, features_sql, ingest_sql, market_sql, profile_sql, scores_sql
+from lotwise.operators import clean, closings, features_sql, ingest_sql, market_sql, profile_sql, scores_sql, state_prices
 from lotwise.streaming.daily_counts import DAILY_POST_COUNTS_SQL
 
 
@@ -37,6 +37,9 @@ def reference_sql() -> dict[str, str]:
         "date_span_and_drive_share": market_sql.DATE_SPAN_AND_DRIVE_SHARE_SQL,
         "price_histogram": market_sql.PRICE_HISTOGRAM_SQL,
         "naive_price_baselines": market_sql.NAIVE_PRICE_BASELINES_SQL,
+        "days_on_market_report": closings.DAYS_ON_MARKET_SQL,
+        "mix_adjusted_state_prices": state_prices.MIX_ADJUSTED_STATE_PRICES_SQL,
+        "residual_z_histogram": scores_sql.RESIDUAL_Z_HISTOGRAM_SQL,
         "price_model_metrics": scores_sql.PRICE_MODEL_METRICS_SQL,
         "residual_robust_z": scores_sql.RESIDUAL_ROBUST_Z_SQL,
         "conformal_interval_calibration": scores_sql.CONFORMAL_INTERVAL_CALIBRATION_SQL,

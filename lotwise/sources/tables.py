@@ -36,6 +36,11 @@ SITES_SCHEMA = T.StructType([
 ])
 
 
+CLOSINGS_SCHEMA = T.StructType([
+    T.StructField("post_id", _L), T.StructField("closed_at", _TS), T.StructField("reason", _S),
+])
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` in a folder of Parquet tables."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -47,9 +52,12 @@ def read_posts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_posts_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Raw posts from header CSV; descriptions may hold quoted newlines."""
+    """Raw posts from header CSV with doubled quotes; fields may hold line breaks, outer white space is kept.
+
+    A row that doesn't fit the schema ends the read instead of losing values.
+    """
     return (spark.read.schema(POSTS_SCHEMA).option("header", True).option("multiLine", True)
-            .option("escape", '"').option("mode", "PERMISSIVE").csv(path))
+            .option("escape", '"').option("mode", "FAILFAST").csv(path))
 
 
 def read_scores(spark: SparkSession, path: str) -> DataFrame:
@@ -62,6 +70,11 @@ def read_sites(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SITES_SCHEMA).parquet(path)
 
 
+def read_closings(spark: SparkSession, path: str) -> DataFrame:
+    """Delivered closings of posts."""
+    return spark.read.schema(CLOSINGS_SCHEMA).parquet(path)
+
+
 def write_table(df: DataFrame, path: str, partition_by=None) -> DataFrame:
     """Write a table as Parquet, replacing earlier output at ``path``, and return it as stored."""
     writer = df.write.mode("overwrite")

@@ -7,7 +7,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ("vehicle_posts", "price_scores", "region_sites")
+TABLES = ("vehicle_posts", "price_scores", "listing_closings", "region_sites")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
