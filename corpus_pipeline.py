@@ -23,13 +23,21 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return quality_rules.apply_quality_rules(docs).where("kept").select(*docs.columns)
 
 
-def cut_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without recurring lines; one left with no word goes, as earlier documents hold all of it."""
-    cut = line_templates.drop_recurring_lines(docs)
+def _with_words(cut: DataFrame, columns: list[str]) -> DataFrame:
+    """Documents after lines were cut; one left with no word goes, as earlier documents hold all of it."""
     cut = cut.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    if "n_chars" in docs.columns:
+    if "n_chars" in columns:
         cut = cut.withColumn("n_chars", F.when(F.col("n_dropped") == 0, F.col("n_chars")).otherwise(F.char_length("text").cast("long")))
-    return cut.select(*docs.columns)
+    return cut.select(*columns)
+
+
+def cut_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents without the lines that many have.
+
+    Lines that only a few share stay until copies are gone: a near copy that
+    has lost them is no longer like its original, and its remains would be kept.
+    """
+    return _with_words(line_templates.drop_recurring_lines(docs, long_documents=line_templates.LEAST_DOCUMENTS), docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,8 +49,12 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    return decontaminate.drop_leaking(docs, spark.read.parquet(table_path(sf_dir, "benchmark"))).select(*docs.columns)
+    """Documents that hold no benchmark item, without the long lines that an earlier one of them has.
+
+    These lines are cut last, so that the document that keeps one is not dropped later.
+    """
+    clean = stored(decontaminate.drop_leaking(docs, spark.read.parquet(table_path(sf_dir, "benchmark"))).select(*docs.columns), "clean-documents")
+    return _with_words(line_templates.drop_repeated_long_lines(clean), docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

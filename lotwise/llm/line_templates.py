@@ -4,7 +4,9 @@ As in log parsing, a line descends a tree of fixed depth: by its number of
 tokens, then by its leading tokens.  Runs of digits are variable fields.  Lines
 of a leaf that many documents use are generalised: a position where no token
 has the majority is variable too.  A template that recurs in enough documents
-is boilerplate, and is dropped from all but the first of them.
+is boilerplate, and is dropped from all but the first of them.  Short lines and
+templates also meet by chance, so they need more documents than a long line
+that recurs word for word, which two documents are enough for.
 """
 
 from __future__ import annotations
@@ -16,7 +18,9 @@ from lotwise.llm.expressions import let
 from lotwise.llm.storage import stored
 
 DEPTH = 3  # leading tokens that lead to a leaf
-LEAST_DOCUMENTS = 10
+LEAST_DOCUMENTS = 10  # that a short line or a template with variable fields recurs in
+LONG_TOKENS = 8  # a line of as many tokens that recurs word for word is no chance
+LONG_DOCUMENTS = 2
 LEAST_TOKENS = 3  # shorter lines are left alone
 GENERAL_TOKENS = 8  # only lines of as many tokens are generalised beyond their digits
 LIKENESS_PERCENT = 75  # of a line's tokens, that a generalised template must fix and the line must have
@@ -25,16 +29,16 @@ BROADCAST_ROWS = 100_000
 
 
 def template_lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """``row, doc, line, own, leaf``: lines of at least ``LEAST_TOKENS`` tokens, digits masked.
+    """``row, doc, line, whole, own, tokens, leaf``: lines of at least ``LEAST_TOKENS`` tokens, in ``own`` with digits masked.
 
     ``row`` tells rows apart by id and text, ``line`` is the position in the
     text, and tokens are separated by spaces.
     """
-    masked = F.regexp_replace(F.col(text), "[0-9]+", "0")
-    tokens = F.char_length("own") - F.char_length(F.replace("own", F.lit(" "), F.lit(""))) + 1
-    return (docs.select(F.xxhash64(doc_id, text).alias("row"), F.col(doc_id).alias("doc"),
-                        F.posexplode(F.split(masked, "\n")).alias("line", "own"))
-            .withColumn("own", F.trim("own")).withColumn("tokens", tokens).where(F.col("tokens") >= LEAST_TOKENS)
+    tokens = F.char_length("whole") - F.char_length(F.replace("whole", F.lit(" "), F.lit(""))) + 1
+    return (docs.where(F.col(doc_id).isNotNull() & F.col(text).isNotNull())
+            .select(F.xxhash64(doc_id, text).alias("row"), F.col(doc_id).alias("doc"), F.posexplode(F.split(text, "\n")).alias("line", "whole"))
+            .withColumn("whole", F.trim("whole")).withColumn("tokens", tokens).where(F.col("tokens") >= LEAST_TOKENS)
+            .withColumn("own", F.regexp_replace("whole", "[0-9]+", "0"))
             .withColumn("leaf", F.xxhash64("tokens", F.substring_index("own", " ", DEPTH))))
 
 
@@ -61,24 +65,42 @@ def general_templates(lines: DataFrame, keyed: DataFrame, least_documents: int)
 
 
 def drop_recurring_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                         least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
+                         least_documents: int = LEAST_DOCUMENTS, long_documents: int = LONG_DOCUMENTS) -> DataFrame:
     """``docs`` with boilerplate lines cut from ``text``; adds ``n_lines`` and ``n_dropped``.
 
     A template that at least ``least_documents`` different ids have stays only
-    in the smallest of them.  Null texts stay null; rows with a null id are
-    neither counted nor changed; repeated rows are changed alike.  Other
-    columns pass through.
+    in the smallest of them, and so does a line of ``LONG_TOKENS`` tokens or more
+    that ``long_documents`` have word for word.  Null texts stay null; rows with a
+    null id are neither counted nor changed; repeated rows are changed alike.
+    Other columns pass through.
     """
-    lines = template_lines(docs.where(F.col(doc_id).isNotNull() & F.col(text).isNotNull()), doc_id, text)
-    keyed = stored(lines.select("row", "doc", "line", "tokens", "leaf", F.xxhash64("own").alias("template")), "lines")
+    lines = template_lines(docs, doc_id, text)
+    long = F.col("tokens") >= LONG_TOKENS
+    fields = F.contains("own", F.lit("0"))  # masked digits
+    keyed = stored(lines.select("row", "doc", "line", "tokens", "leaf", F.xxhash64("own").alias("template"),
+                                F.when(long & fields, F.xxhash64("whole", F.lit("="))).alias("exact"),
+                                F.when(long & ~fields, long_documents).otherwise(least_documents).alias("least")), "lines")
     general = _small(stored(general_templates(lines, keyed, least_documents), "templates"))
     agree = F.aggregate(F.transform(F.split("own", " "), lambda t, i: F.when(F.element_at("fixed", i) == t, 1).otherwise(0)),
                         F.lit(0), lambda a, b: a + b)
     merged = (lines.where(F.col("tokens") >= GENERAL_TOKENS).join(general, "leaf").where(agree * 100 >= F.col("tokens") * LIKENESS_PERCENT)
-              .select("row", "doc", "line", F.xxhash64("leaf", F.lit("*")).alias("template")))
-    every = stored(keyed.select("row", "doc", "line", "template").union(merged), "line-templates")
-    recurring = (every.groupBy("template").agg(F.countDistinct("doc").alias("documents"), F.min("doc").alias("first"))
-                 .where(F.col("documents") >= least_documents))
+              .select("row", "doc", "line", F.xxhash64("leaf", F.lit("*")).alias("template"), F.lit(least_documents).alias("least")))
+    exact = keyed.where("exact is not null").select("row", "doc", "line", F.col("exact").alias("template"), F.lit(long_documents).alias("least"))
+    every = keyed.select("row", "doc", "line", "template", "least").union(exact).union(merged)
+    return _without_recurring(docs, stored(every, "line-templates"), doc_id, text)
+
+
+def drop_repeated_long_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """As ``drop_recurring_lines``, but only for long lines that recur word for word."""
+    lines = template_lines(docs, doc_id, text).where(F.col("tokens") >= LONG_TOKENS)
+    every = lines.select("row", "doc", "line", F.xxhash64("whole").alias("template"), F.lit(LONG_DOCUMENTS).alias("least"))
+    return _without_recurring(docs, stored(every, "long-lines"), doc_id, text)
+
+
+def _without_recurring(docs: DataFrame, every: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """``docs`` without the lines of ``every`` whose template ``least`` documents have, except in the first of these."""
+    recurring = (every.groupBy("template").agg(F.countDistinct("doc").alias("documents"), F.min("doc").alias("first"), F.min("least").alias("least"))
+                 .where("documents >= least").select("template", "first"))
     dropped = (every.join(recurring, "template").where("doc > first").groupBy("row")
                .agg(F.collect_set("line").alias("dropped")))
     kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "dropped")

@@ -5,6 +5,7 @@ import string
 
 from corpora import odd_documents, prose
 
+import corpus_pipeline
 from lotwise.llm import decontaminate, jaccard, line_templates, substrings
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -68,3 +69,21 @@ def test_recurring_lines_stay_only_in_the_first_document(spark):
     assert out[1].text == rows[0][1] and out[1].n_dropped == 0
     assert all(out[i].text == f"{prose(i, 12)}\n{prose(i + 500, 12)}" for i in range(2, 13))
     assert out[20].text is None and out[21].text == ""
+
+
+def test_long_lines_are_dropped_from_the_second_document_on(spark):
+    long, dated, short = prose(70, 8), "On day 12 " + prose(71, 6), prose(72, 7)
+    rows = [(i, "\n".join([prose(i + 80, 12), long, dated.replace("12", "13") if i == 3 else dated, short])) for i in (1, 2, 3)]
+    out = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert out == {1: rows[0][1], 2: f"{prose(82, 12)}\n{short}", 3: f"{prose(83, 12)}\n{dated.replace('12', '13')}\n{short}"}
+
+
+def test_pipeline_keeps_a_shared_long_line_once_and_no_remains_of_near_copies(spark, tmp_path):
+    shared, body = prose(90, 20), [prose(91 + i, 40) for i in range(5)]
+    near = "\n".join([*body[:4], body[4].rsplit(" ", 1)[0] + " changed"])
+    docs = spark.createDataFrame([(1, "\n".join(body)), (2, near), (3, prose(97, 60) + "\n" + shared), (4, shared + "\n" + prose(98, 60))],
+                                 "doc_id long, text string")
+    spark.createDataFrame([(1, prose(99, 30))], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    for stage in (corpus_pipeline.cut_boilerplate, corpus_pipeline.keep_one_of_each_group, corpus_pipeline.drop_benchmark_leaks):
+        docs = stage(spark, docs, str(tmp_path))
+    assert {r.doc_id: r.text for r in docs.collect()} == {1: "\n".join(body), 3: prose(97, 60) + "\n" + shared, 4: prose(98, 60)}
