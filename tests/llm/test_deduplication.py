@@ -87,3 +87,14 @@ def test_pipeline_keeps_a_shared_long_line_once_and_no_remains_of_near_copies(sp
     for stage in (corpus_pipeline.cut_boilerplate, corpus_pipeline.keep_one_of_each_group, corpus_pipeline.drop_benchmark_leaks):
         docs = stage(spark, docs, str(tmp_path))
     assert {r.doc_id: r.text for r in docs.collect()} == {1: "\n".join(body), 3: prose(97, 60) + "\n" + shared, 4: prose(98, 60)}
+
+
+def test_templates_that_share_their_leading_tokens_are_told_apart(spark):
+    def lines(i):  # made-up bylines and notes
+        name, place = prose(i + 200, 1) + str(i % 7) + "abcdefghijklmnopqrstuvwxyz"[i % 26], "abcdefghijklmnopqrstuvwxyz"[i * 7 % 26] * 3
+        return [f"Posted by {name} in {place}", f"Read more about {name} in our {place} section today",
+                f"Read more about {place} from the {name} archive here", f"Read more about {prose(i + 300, 6)}"]
+
+    rows = [(i, "\n".join([*lines(i), prose(i + 400, 5), prose(i + 500, 12)])) for i in range(1, 25)]
+    out = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert out == {i: text if i == 1 else "\n".join(text.split("\n")[3:]) for i, text in rows}
