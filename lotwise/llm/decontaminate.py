@@ -1,13 +1,13 @@
-"""Benchmark decontamination: size-partitioned MinHash containment search.
+"""Benchmark decontamination: exact containment search over shingles.
 
 A test item of a few dozen words inside a document of thousands has a tiny
 Jaccard similarity, so signatures of equal size on both sides would miss it.
-Containment needs only the item's side to be small.  Items are therefore
-partitioned by their number of shingles n, and an item's MinHash sketch holds
-its ``n - ceil(t * n) + 1`` smallest shingle hashes: a document that holds the
-share t of an item must hold at least one of them, whatever the document's
-size.  Documents that meet a sketch are verified by the exact share of the
-item's shingles that they contain.
+The search therefore joins documents with all shingles of all items and takes
+the exact share of each item that a document holds.
+
+An item of n shingles also has a MinHash sketch, its ``n - ceil(t * n) + 1``
+smallest shingle hashes, of which a document with the share t must hold one.
+It is only a flag here and spares no work, as all shingles are joined anyway.
 """
 
 from __future__ import annotations
