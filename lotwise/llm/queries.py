@@ -7,13 +7,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwise.llm import (decontaminate, jaccard, language, line_templates, packing, quality_cnn, quality_rules, secret_scan,
-                         substrings, token_shards)
+from lotwise.llm import (byte_bpe, decontaminate, jaccard, language, line_templates, packing, quality_cnn, quality_rules, secret_scan,
+                         spelling, substrings, token_shards, whitening)
 from lotwise.session import new_work_dir
 from lotwise.sources.tables import table_path
 
 KEEP_SCORE = 0.3
 TOKENIZER = "word_bpe_49k.json"
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -103,3 +104,21 @@ def lines_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group of every document among those linked by 85 % of their four-word shingles."""
     return jaccard.similar_components(_table(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the eight leading components, each with variance one; one row per vector and component."""
+    vectors = _table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit_whitening(vectors)
+    shares = F.lit([float(v) / model.total_variance for v in model.variances]).cast("array<double>")
+    return (whitening.whiten(vectors, model).select("vec_id", F.col("deviation").try_cast("long").alias("deviation"), F.posexplode("whitened").alias("nth", "whitened"))
+            .select("vec_id", (F.col("nth") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+                    F.get(shares, "nth").alias("explained"), F.lit(model.identity_error).alias("identity_error")))
+
+
+def byte_token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and digest of every document's byte-level tokens, and a digest of the text decoded from them."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], BYTE_RANKS)
+    return byte_bpe.decode(byte_bpe.encode(_table(spark, data_dir, "documents"), ranks), ranks).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
