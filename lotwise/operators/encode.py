@@ -9,15 +9,17 @@ broadcast them when they are small and split skewed categories when not.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+import json
+from dataclasses import dataclass, field, fields
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotwise import config as C
 from lotwise.operators.quantiles import exact_quantiles, one_row
 from lotwise.operators.split import kfold_assignment
+from lotwise.sources import write_table
 
 MISSING = "missing"
 IMPUTE_NUMERIC = ("age", "odometer", "mileage_per_year", "cylinders_num")
@@ -226,3 +228,26 @@ class FeaturePreprocessor:
         if fold_col == "_te_fold":
             enc = enc.drop(fold_col)
         return self._finish(enc)
+
+    def save(self, path: str) -> None:
+        """Write settings and everything fitted below ``path``, replacing an earlier state there."""
+        spark = SparkSession.getActiveSession()
+        settings = {f.name: getattr(self, f.name) for f in fields(self) if f.name != "state"}
+        write_table(spark.createDataFrame([(json.dumps(settings),)], "settings string"), f"{path}/settings")
+        levels = [(c, i, v) for c, vs in self.state["vocab"].items() for i, v in enumerate(vs)]
+        write_table(spark.createDataFrame(levels, "column_name string, nth int, level string"), f"{path}/vocab")
+        for name in ("medians", "mapping", "g"):
+            if name in self.state:
+                write_table(self.state[name], f"{path}/{name}")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "FeaturePreprocessor":
+        """The preprocessor as it was saved; it transforms rows to the same features."""
+        settings = json.loads(spark.read.parquet(f"{path}/settings").first()["settings"])
+        pre = cls(**{k: tuple(v) if isinstance(v, list) else v for k, v in settings.items()})
+        pre.state["vocab"] = {c: [] for c in pre.low_card_cols}
+        for r in spark.read.parquet(f"{path}/vocab").orderBy("column_name", "nth").collect():
+            pre.state["vocab"][r["column_name"]].append(r["level"])
+        needed = {"target": ("medians", "mapping", "g"), "frequency": ("medians", "mapping")}.get(pre.method, ("medians",))
+        pre.state |= {name: spark.read.parquet(f"{path}/{name}") for name in needed}
+        return pre

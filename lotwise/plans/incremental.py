@@ -8,6 +8,7 @@ from lotwise.plans import inputs
 from lotwise.session import new_work_dir
 from lotwise.sources import table_path
 from lotwise.streaming.daily_counts import run_daily_post_counts
+from lotwise.streaming.underpriced_alerts import run_underpriced_alerts
 from lotwise.streaming.upsert import run_upsert
 
 
@@ -21,3 +22,9 @@ def incremental_listing_upsert(spark: SparkSession, data_dir: str, out_dir: str
     """The cleaned listing table maintained batch by batch in scrape-time order."""
     return run_upsert(spark, inputs.posts(spark, data_dir), out_dir or new_work_dir(spark, "listing-upsert"),
                       batch_days)
+
+
+def streaming_underpriced_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Posts priced below the lower band of a delivered model score, found as posts and scores stream in."""
+    return run_underpriced_alerts(spark, table_path(data_dir, "vehicle_posts"), table_path(data_dir, "price_scores"),
+                                  out_dir or new_work_dir(spark, "underpriced-alerts"))

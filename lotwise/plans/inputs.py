@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lotwise.operators.clean import clean_listings, first_posts, parse_posts, passing_rows
 from lotwise.operators.features import add_description_features, add_listing_features
@@ -31,12 +32,15 @@ def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_listings(posts(spark, data_dir))
 
 
-def model_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_table(spark: SparkSession, data_dir: str, with_arrival: bool = False) -> DataFrame:
     """Cleaned listings with every numeric and text feature (lazy plan).
 
     Text features are taken before deduplication, so no description is shuffled.
+    ``with_arrival`` adds ``arrived``, the time when the post was scraped.
     """
     candidates = passing_rows(parse_posts(posts(spark, data_dir)))
+    if with_arrival:
+        candidates = candidates.withColumn("arrived", F.col("scraped_at"))
     return add_listing_features(first_posts(add_description_features(candidates, drop_text=True)))
 
 

@@ -7,16 +7,20 @@ and returns its headline table.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.operators import anomaly as an
+from lotwise.operators import boosting as bo
 from lotwise.operators import evaluate as ev
 from lotwise.operators import intervals as iv
 from lotwise.operators import market as mk
 from lotwise.operators import models as mo
 from lotwise.operators import split as sp
+from lotwise.operators.price_scorer import PriceScorer
 from lotwise.operators.quantiles import median_by
 from lotwise.plans import inputs
 from lotwise.session import cut_lineage, new_work_dir
@@ -43,42 +47,45 @@ def train_price_models_job(spark: SparkSession, data_dir: str, out_dir: str | No
     """Split, encode, fit linear / forest / boosted on train, compare on validation, refit the
     best family on train + validation and measure it once on test.
 
-    Returns (metrics, gain importance); writes the split assignment, fitted
-    encoders' tables and models below ``out_dir``.
+    Returns (metrics, gain importance of the boosted model); writes the split
+    assignment, the importance, every model and the encoders of both fits below ``out_dir``.
     """
     out = _out(spark, out_dir, "train-price-models")
     s = _split_model_table(spark, data_dir)
     write_table(s.select("id", "stratum", "split"), f"{out}/split_assignment")
     train, val, test = (s.filter(F.col("split") == x) for x in ("train", "validation", "test"))
     pre, tr, va = mo.preprocess_pair(train, val)
-    fitters = {"linear": mo.fit_linear, "forest": mo.fit_forest, "boosted": mo.fit_boosted}
-    metrics, scores = [], {}
+    pre.save(f"{out}/encoders_train")
+    fitters = {"linear": mo.fit_linear, "forest": mo.fit_forest, "boosted": bo.fit_rounds}
+    metrics, scores, fitted = [], {}, {}
     for name, fit in fitters.items():
-        model = fit(tr)
-        m = ev.dollar_metrics(mo.predict(model, va)).select(F.lit(name).alias("model"),
-                                                             F.lit("validation").alias("stage"), "*")
+        fitted[name] = fit(tr)
+        _save_model(fitted[name], f"{out}/train_{name}")
+        m = ev.dollar_metrics(mo.predict(fitted[name], va)).select(F.lit(name).alias("model"), F.lit("validation").alias("stage"), "*")
         metrics.append(m)
         scores[name] = m.first()["rmse"]
     best = min(scores, key=lambda k: (scores[k], k))
-    full = train.unionByName(val)
-    pre_f, tr_f, te_f = mo.preprocess_pair(full, test)
+    pre_f, tr_f, te_f = mo.preprocess_pair(train.unionByName(val), test)
     final = fitters[best](tr_f)
+    pre_f.save(f"{out}/encoders")
+    _save_model(final, f"{out}/model_{best}")
     metrics.append(ev.dollar_metrics(mo.predict(final, te_f)).select(
         F.lit(best).alias("model"), F.lit("test").alias("stage"), "*"))
-    final.write().overwrite().save(f"{out}/model_{best}")
-    write_table(pre_f.state["medians"], f"{out}/encoder_medians")
-    if "mapping" in pre_f.state:
-        write_table(pre_f.state["mapping"], f"{out}/encoder_model_mapping")
     result = metrics[0]
     for m in metrics[1:]:
         result = result.unionByName(m)
-    importance = None
-    if best in ("boosted", "forest"):
-        importance = mo.gain_importance(final, pre_f.feature_names)
-        write_table(importance, f"{out}/gain_importance")
+    boosted, names = (final, pre_f.feature_names) if best == "boosted" else (fitted["boosted"], pre.feature_names)
+    importance = write_table(mo.gain_importance(boosted, names), f"{out}/gain_importance")
     return result.select("model", "stage", "rows", "rmse", "mae", "mape", "r2"), importance
 
 
+def _save_model(model, path: str) -> None:
+    if isinstance(model, bo.BoostedRounds):
+        model.save(path)
+    else:
+        model.write().overwrite().save(path)
+
+
 def train_price_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation metrics of three model families and test metrics of the chosen one."""
     return train_price_models_job(spark, data_dir)[0]
@@ -88,7 +95,20 @@ def gain_importance(spark: SparkSession, data_dir: str, top_n: int = 15) -> Data
     """Gain share per feature of the boosted model refitted on train + validation."""
     s = _split_model_table(spark, data_dir)
     pre, tr, _ = mo.preprocess_pair(s.filter(F.col("split") != "test"), s.filter(F.col("split") == "test"))
-    return mo.gain_importance(mo.fit_boosted(tr), pre.feature_names, top_n)
+    return mo.gain_importance(bo.fit_rounds(tr), pre.feature_names, top_n)
+
+
+# scoring of new posts ------------------------------------------------------------------------
+
+def new_post_price_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                           cutoff: dt.datetime = dt.datetime(2021, 5, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Fit and store encoders and price model on listings scraped before ``cutoff``; load them and price the others."""
+    path = f"{_out(spark, out_dir, 'price-scorer')}/scorer"
+    listings = cut_lineage(inputs.model_table(spark, data_dir, with_arrival=True))
+    # a post without a time of arrival is no earlier one
+    earlier = F.coalesce(F.col("arrived") < F.lit(cutoff), F.lit(False))
+    PriceScorer.fit(listings.where(earlier)).save(path)
+    return PriceScorer.load(spark, path).score(listings.where(~earlier).drop("price"))
 
 
 # anomaly report ------------------------------------------------------------------------------
@@ -182,6 +202,13 @@ def quantile_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return mo.quantile_bands(fit_rows, predict_rows)
 
 
+def price_band_quantile_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """5% / 50% / 95% bands of log price from models boosted on the quantile loss, for calibration and test rows."""
+    fit_rows, predict_rows, _ = _interval_rows(spark, data_dir)
+    _, fitted, asked = mo.preprocess_pair(mo.with_label(fit_rows), predict_rows)
+    return bo.quantile_loss_bands(fitted, cut_lineage(asked.select("id", "features")))
+
+
 def interval_prediction_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit quantile bands, calibrate them (standard and Mondrian), report test coverage and width."""
     out = _out(spark, out_dir, "price-intervals")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise import config as C
+from lotwise.operators import boosting as bo
 from lotwise.operators import encode as en
 from lotwise.operators import evaluate as ev
 from lotwise.operators import models as mo
@@ -115,8 +116,15 @@ def forest_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def boosted_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted trees on log price with early stopping; held-out predictions and rounds used."""
     _, tr, te = _fit_on_holdout(spark, data_dir)
-    model = mo.fit_boosted(tr)
-    return mo.predict(model, te).select("id", "pred_log", F.lit(mo.rounds_used(model)).cast("int").alias("rounds_used"))
+    model = bo.fit_rounds(tr)
+    return mo.predict(model, te).select("id", "pred_log", F.lit(model.rounds_used).cast("int").alias("rounds_used"))
+
+
+def gradient_boosting_rounds_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loss on the carve-out after each round of the boosted price model, and the round that it keeps."""
+    df = _holdout(spark, data_dir)
+    _, tr, _ = mo.preprocess_pair(df.filter("is_train"), df.filter(~F.col("is_train")))
+    return bo.rounds_report(spark, bo.fit_rounds(tr))
 
 
 def oof_price_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

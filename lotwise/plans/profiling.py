@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotwise.operators import attrition, closings, ingest, market, profile, state_prices, text_reports
+from lotwise.operators import attrition, closings, comparables, ingest, market, profile, state_prices, text_reports
 from lotwise.operators.clean import clean_listings
 from lotwise.operators.features import add_description_features
 from lotwise.plans import inputs
@@ -199,3 +199,8 @@ def days_on_market_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def mix_adjusted_state_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each state's listings cost against the same cars in other states."""
     return state_prices.mix_adjusted_state_prices(inputs.model_table(spark, data_dir))
+
+
+def comparable_listing_valuation(spark: SparkSession, data_dir: str, years: int = 1, miles: float = 20_000.0) -> DataFrame:
+    """Median asking price of each listing's comparables, and how far it lies below that."""
+    return comparables.value_by_comparables(inputs.cleaned(spark, data_dir), years, miles)

@@ -3,8 +3,9 @@
 Each text runs over views named vehicle_posts, price_scores, listing_closings and region_sites.
 """
 
-from lotwise.operators import clean, closings, features_sql, ingest_sql, market_sql, profile_sql, scores_sql, state_prices
+from lotwise.operators import clean, closings, comparables, features_sql, ingest_sql, market_sql, profile_sql, scores_sql, state_prices
 from lotwise.streaming.daily_counts import DAILY_POST_COUNTS_SQL
+from lotwise.streaming.underpriced_alerts import UNDERPRICED_ALERTS_SQL
 
 
 def reference_sql() -> dict[str, str]:
@@ -39,6 +40,8 @@ def reference_sql() -> dict[str, str]:
         "naive_price_baselines": market_sql.NAIVE_PRICE_BASELINES_SQL,
         "days_on_market_report": closings.DAYS_ON_MARKET_SQL,
         "mix_adjusted_state_prices": state_prices.MIX_ADJUSTED_STATE_PRICES_SQL,
+        "comparable_listing_valuation": comparables.COMPARABLE_LISTING_SQL,
+        "streaming_underpriced_alerts": UNDERPRICED_ALERTS_SQL,
         "residual_z_histogram": scores_sql.RESIDUAL_Z_HISTOGRAM_SQL,
         "price_model_metrics": scores_sql.PRICE_MODEL_METRICS_SQL,
         "residual_robust_z": scores_sql.RESIDUAL_ROBUST_Z_SQL,
