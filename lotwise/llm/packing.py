@@ -11,6 +11,7 @@ pieces of equal length.
 from __future__ import annotations
 
 import math
+from bisect import bisect_right, insort
 from collections.abc import Iterator
 
 import numpy as np
@@ -45,7 +46,31 @@ def plan_packs(histogram: dict[int, int], capacity: int) -> list[tuple[int, list
             if count > used:
                 by_size.setdefault(size, []).append((count - used, lengths))
             left -= used
-    return [pack for size in sorted(by_size) for pack in by_size[size]]
+    return join_packs([pack for size in sorted(by_size) for pack in by_size[size]], capacity)
+
+
+def join_packs(packs: list[tuple[int, list[int]]], capacity: int) -> list[tuple[int, list[int]]]:
+    """Fewer packs from the same pieces: fullest first, each takes copies of itself, then the largest other that fits.
+
+    Where many lengths occur, hardly any pack has room for another; with few, most have.
+    """
+    left, done = sorted((sum(lengths), count, lengths) for count, lengths in packs), []
+    while left:
+        size, count, lengths = left.pop()
+        if (copies := min(count, capacity // size)) > 1:
+            insort(left, (size * copies, count // copies, lengths * copies))
+            if rest := count % copies:
+                insort(left, (size * rest, 1, lengths * rest))
+        elif at := bisect_right(left, capacity - size, key=lambda pack: pack[0]):
+            other_size, other_count, other = left.pop(at - 1)
+            both = min(count, other_count)
+            insort(left, (size + other_size, both, lengths + other))
+            for more, s, part in ((count - both, size, lengths), (other_count - both, other_size, other)):
+                if more:
+                    insort(left, (s, more, part))
+        else:
+            done.append((count, lengths))
+    return done
 
 
 def _places(packs: list[tuple[int, list[int]]], capacity: int) -> np.ndarray:
