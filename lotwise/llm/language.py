@@ -3,12 +3,14 @@
 For each language a suffix automaton holds every substring of a sample of
 labelled text.  A text is parsed greedily into the longest phrases that the
 sample contains; the language that needs the fewest phrases describes the text
-best.  Many text segments walk their automata in step, so each step is a few
-array operations.
+best.  Texts are read as the UTF-8 bytes of their letters, so any script has a
+small alphabet.  Many text segments walk their automata in step, so each step is
+a few array operations.
 """
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -72,7 +74,7 @@ def fit_languages(docs: DataFrame, lang: str = "lang", doc_id: str = "doc_id", t
     known = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
     sizes = {r[lang]: r["count"] for r in known.groupBy(lang).count().collect()}
     if not sizes:
-        return {"languages": [], "codes": np.zeros(0, np.uint8), "moves": np.zeros(0, np.int32), "starts": np.zeros(0, np.int64)}
+        return {"languages": []}
     chance = F.lit(1.0)
     for name, size in sizes.items():
         chance = F.when(F.col(lang) == name, F.lit(min(1.0, documents / size))).otherwise(chance)
@@ -82,28 +84,37 @@ def fit_languages(docs: DataFrame, lang: str = "lang", doc_id: str = "doc_id", t
     for r in known.where(place < chance).select(lang, doc_id, F.substring(text, 1, 4 * share).alias("text")).orderBy(doc_id).collect():
         sample[r[lang]].append(_letters(r["text"])[:share])
     texts = {name: " ".join(parts)[:characters] for name, parts in sorted(sample.items())}
-    letters = sorted({c for t in texts.values() for c in t if c != " " and ord(c) < 0x10000})[:250]
-    codes = np.full(0x10000, _OTHER, np.uint8)
-    codes[[ord(c) for c in letters]] = np.arange(3, 3 + len(letters), dtype=np.uint8)
-    alphabet, tables, starts = 3 + len(letters), [], []
-    for t in texts.values():
-        table = suffix_automaton([_GAP if c == " " else int(codes[min(ord(c), 0xFFFF)]) for c in t], alphabet)
+    samples = [np.frombuffer(t.encode(), np.uint8) for t in texts.values()]
+    seen = np.setdiff1d(np.concatenate(samples), np.frombuffer(b" ", np.uint8))
+    codes = np.full(256, _OTHER, np.uint8)
+    codes[seen], codes[ord(" ")] = np.arange(3, 3 + len(seen)), _GAP
+    tables, starts = [], []
+    for sample in samples:
+        table = suffix_automaton(codes[sample].tolist(), 3 + len(seen))
         shift = sum(map(len, tables))
         table = np.where(table > 0, table + shift, 0)
         table[:, _PAD] = np.arange(len(table)) + shift  # padding neither moves nor ends a phrase
         tables.append(table)
         starts.append(shift + 1)
-    codes[[i for i in range(0x10000) if not chr(i).isalpha()]] = _GAP
-    return {"languages": list(texts), "codes": codes, "moves": np.concatenate(tables).astype(np.int32), "starts": np.array(starts)}
+    letters = np.fromiter((chr(i).isalpha() for i in range(sys.maxunicode + 1)), bool)
+    # a phrase of a sample of n bytes tells about log n bits, so fewer phrases are due in a larger sample
+    bits = np.log2([len(sample) + 2 for sample in samples])
+    return {"languages": list(texts), "letters": letters, "codes": codes, "moves": np.concatenate(tables).astype(np.int32), "starts": np.array(starts), "bits": bits}
+
+
+def letter_bytes(text: str, letters: np.ndarray) -> np.ndarray:
+    """UTF-8 bytes of a text in lower case, with one space for each run of other characters than letters."""
+    points = np.frombuffer(text.lower().encode("utf-32-le"), np.uint32)
+    inside = letters[points]
+    kept = inside | np.append(True, inside[:-1])[:len(inside)]
+    return np.frombuffer(np.where(inside, points, ord(" ")).astype("<u4")[kept].tobytes().decode("utf-32-le").encode(), np.uint8)
 
 
 def count_phrases(model: dict, texts: list[str]) -> np.ndarray:
-    """Phrases per text and language; each segment of ``SEGMENT`` characters starts a new phrase."""
+    """Phrases per text and language; each segment of ``SEGMENT`` bytes starts a new phrase."""
     parts, owner = [], []
     for i, text in enumerate(texts):
-        points = np.frombuffer(text.lower().encode("utf-32-le", "replace"), np.uint32)
-        own = model["codes"][np.minimum(points, 0xFFFF)]
-        own = own[np.append(True, (own[1:] != _GAP) | (own[:-1] != _GAP))] if len(own) else own
+        own = model["codes"][letter_bytes(text, model["letters"])]
         rows = -(-len(own) // SEGMENT)
         grid = np.full(rows * SEGMENT, _PAD, np.uint8)
         grid[:len(own)] = own
@@ -139,7 +150,7 @@ def _predict(model):
                 while stop < len(texts) and (stop == start or held + len(texts[stop]) < 4_000_000):
                     held += len(texts[stop])
                     stop += 1
-                ease = 1 / np.maximum(count_phrases(fitted, texts[start:stop]), 1)
+                ease = 1 / (np.maximum(count_phrases(fitted, texts[start:stop]), 1) * fitted["bits"])
                 best[start:stop] = ease.argmax(axis=1)
                 score[start:stop] = ease.max(axis=1) / ease.sum(axis=1)
                 start = stop
@@ -152,7 +163,7 @@ def _predict(model):
 def predict_languages(docs: DataFrame, model: dict, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id, lang_pred, score`` for every row; whole texts are parsed.
 
-    ``score`` is the winning language's share of the inverse phrase counts.
+    ``score`` is the winning language's share of the inverse normalised phrase counts.
     Texts that are null or have no letter give ``und`` and 0; ties go to the
     language first in alphabetical order.
     """
