@@ -17,12 +17,26 @@ from lotwise.llm.expressions import WORD_GAP, let, shingle_hashes, words_of
 
 WINDOW = 5
 
-# Frequent function words of English, German, French and Spanish.
+# Frequent function words, one or two lines per language: English, German, French, Spanish, Italian, Portuguese, Dutch,
+# Swedish, Danish and Norwegian, Polish, Czech, Romanian, Hungarian, Finnish, Turkish, Indonesian, Vietnamese.
 STOP_WORDS = (
     "the", "of", "and", "to", "in", "a", "is", "that", "it", "for", "was", "with", "on", "by", "are", "this",
     "der", "die", "das", "und", "in", "den", "von", "zu", "mit", "sich", "ist", "nicht", "ein", "eine", "auf",
     "de", "la", "le", "les", "et", "des", "en", "un", "une", "du", "que", "pour", "dans", "qui", "par", "sur",
     "el", "los", "las", "y", "una", "por", "con", "para", "se", "del", "no", "es", "al", "lo",
+    "di", "che", "e", "il", "della", "per", "non", "si", "sono", "gli",
+    "o", "do", "da", "em", "um", "uma", "com", "os", "não", "mais",
+    "het", "een", "van", "dat", "op", "te", "zijn", "voor", "niet", "met",
+    "och", "att", "det", "som", "är", "av", "för", "till", "inte", "har",
+    "og", "er", "til", "på", "ikke", "jeg", "at", "han", "med", "af",
+    "i", "w", "na", "z", "nie", "że", "jest", "się", "od", "jak",
+    "je", "v", "že", "s", "k", "ale", "jako", "podle", "byl", "pro",
+    "și", "nu", "care", "cu", "din", "mai", "sau", "sunt", "pentru", "este",
+    "az", "és", "hogy", "nem", "egy", "volt", "van", "csak", "meg", "mint",
+    "ja", "on", "ei", "se", "että", "oli", "hän", "mutta", "kun", "ovat",
+    "ve", "bir", "bu", "için", "ile", "olarak", "daha", "gibi", "çok", "olan",
+    "yang", "dan", "di", "dengan", "untuk", "dari", "ini", "itu", "tidak", "pada",
+    "là", "và", "của", "có", "không", "một", "những", "được", "cho", "trong",
 )
 
 
@@ -47,7 +61,7 @@ RULES = (
     Rule("word_length", "word_chars", "n_words", low=200, high=2000),
     Rule("symbols", "n_symbols", "n_words", high=15),
     Rule("shouting", "n_exclamations", "n_words", high=15),
-    Rule("stop_words", "n_stop_words", "n_words", low=2, min_words=40),
+    Rule("stop_words", "n_stop_words", "n_listed_script_words", low=2, min_words=40),
     Rule("duplicate_lines", "n_dup_lines", "n_lines", high=50, min_words=40),
 )
 BASE_RULES = ("too_few_words", "repeated_passages")
@@ -94,6 +108,8 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
         "word_chars": F.char_length(F.translate(whole, " \t\n\x0b\f\r", "")),
         "n_symbols": _characters(whole, "#*$%&|<>"),
         "n_exclamations": _characters(whole, "!"),
+        # the listed languages write mostly one byte a letter; a text of other script is not measured by their words
+        "n_listed_script_words": F.when(2 * F.octet_length(whole) < 3 * F.char_length(whole), F.size("_words")).otherwise(0),
         "n_stop_words": F.size(F.filter("_words", lambda w: w.isin(*dict.fromkeys(STOP_WORDS)))),
         "n_lines": F.size("_lines"),
         "n_dup_lines": F.size("_lines") - F.size(F.array_distinct("_lines")),
