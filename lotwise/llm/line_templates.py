@@ -23,7 +23,7 @@ DEPTH = 3  # leading tokens that a group of long lines shares
 LEAST_DOCUMENTS = 10  # that a short line or a template with variable fields recurs in
 LONG_TOKENS = 8  # a line of as many tokens that recurs word for word is no chance
 LONG_DOCUMENTS = 2
-LEAST_TOKENS = 3  # shorter lines are left alone
+BRIEF_TOKENS, BRIEF_DOCUMENTS = 2, 50  # lines of so few tokens recur by chance far more often
 MIDDLE_TOKENS = 16  # shorter lines also meet by two of their quarters, as one is only a few tokens
 LEAST_FIXED = 3  # tokens of a template with variable fields
 # Share of a line's tokens that a template must fix and the line must have, and different lines that show what varies.
@@ -34,7 +34,7 @@ BROADCAST_ROWS = 100_000
 
 
 def template_lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """``row, doc, line, whole, own, tokens``: lines of at least ``LEAST_TOKENS`` tokens, in ``own`` with digits masked.
+    """``row, doc, line, whole, own, tokens``: lines with a token, in ``own`` with digits masked.
 
     ``row`` tells rows apart by id and text, ``line`` is the position in the
     text, and tokens are separated by spaces.
@@ -42,7 +42,7 @@ def template_lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     tokens = F.char_length("whole") - F.char_length(F.replace("whole", F.lit(" "), F.lit(""))) + 1
     return (docs.where(F.col(doc_id).isNotNull() & F.col(text).isNotNull())
             .select(F.xxhash64(doc_id, text).alias("row"), F.col(doc_id).alias("doc"), F.posexplode(F.split(text, "\n")).alias("line", "whole"))
-            .withColumn("whole", F.trim("whole")).withColumn("tokens", tokens).where(F.col("tokens") >= LEAST_TOKENS)
+            .withColumn("whole", F.trim("whole")).withColumn("tokens", tokens).where(F.col("whole") != "")
             .withColumn("own", F.regexp_replace("whole", "[0-9]+", "0")))
 
 
@@ -103,7 +103,8 @@ def drop_recurring_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
 
     A template that at least ``least_documents`` different ids have stays only
     in the smallest of them, and so does a line of ``LONG_TOKENS`` tokens or more
-    that ``long_documents`` have word for word.  Null texts stay null; rows with a
+    that ``long_documents`` have word for word.  Lines of one or two tokens need
+    ``BRIEF_DOCUMENTS``.  Names that begin with ``_`` are reserved.  Null texts stay null; rows with a
     null id are neither counted nor changed; repeated rows are changed alike.
     Other columns pass through.
     """
@@ -113,7 +114,8 @@ def drop_recurring_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     keyed = stored(lines.select("row", "doc", "line", "tokens", "own", F.xxhash64("own").alias("template"),
                                 line_groups(F.col("own"), F.col("tokens")).alias("groups"),
                                 F.when(long & fields, F.xxhash64("whole", F.lit("="))).alias("exact"),
-                                F.when(long & ~fields, long_documents).otherwise(least_documents).alias("least")), "lines")
+                                F.when(long & ~fields, long_documents).when(F.col("tokens") <= BRIEF_TOKENS, F.greatest(F.lit(least_documents), F.lit(BRIEF_DOCUMENTS)))
+                                .otherwise(least_documents).alias("least")), "lines")
     general = _small(stored(general_templates(keyed, least_documents), "templates"))
     agree = F.aggregate(F.transform(F.split("own", " "), lambda t, i: F.when(F.element_at("fixed", i) == t, 1).otherwise(0)),
                         F.lit(0), lambda a, b: a + b)
@@ -136,14 +138,14 @@ def _without_recurring(docs: DataFrame, every: DataFrame, doc_id: str, text: str
     """``docs`` without the lines of ``every`` whose template ``least`` documents have, except in the first of these."""
     recurring = (every.groupBy("template").agg(F.countDistinct("doc").alias("documents"), F.min("doc").alias("first"), F.min("least").alias("least"))
                  .where("documents >= least").select("template", "first"))
-    dropped = (every.join(recurring, "template").where("doc > first").groupBy("row")
-               .agg(F.collect_set("line").alias("dropped")))
-    kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "dropped")
+    dropped = (every.join(recurring, "template").where("doc > first").groupBy(F.col("row").alias("_dropped_row"))
+               .agg(F.collect_set("line").alias("_dropped")))
+    kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_dropped")
     return (docs.drop("n_lines", "n_dropped").withColumn("_row", F.xxhash64(doc_id, text))
-            .join(dropped, F.col("_row") == F.col("row"), "left")
+            .join(dropped, F.col("_row") == F.col("_dropped_row"), "left")
             .withColumn("_lines", F.split(text, "\n"))
-            .withColumn(text, F.when(F.col("dropped").isNull(), F.col(text)).otherwise(
+            .withColumn(text, F.when(F.col("_dropped").isNull(), F.col(text)).otherwise(
                 F.array_join(let(F.col("_lines"), lambda whole: F.transform(kept, lambda i: F.get(whole, i))), "\n")))
             .withColumns({"n_lines": F.coalesce(F.size("_lines"), F.lit(0)).cast("long"),
-                          "n_dropped": F.coalesce(F.size("dropped"), F.lit(0)).cast("long")})
-            .drop("_row", "row", "dropped", "_lines"))
+                          "n_dropped": F.coalesce(F.size("_dropped"), F.lit(0)).cast("long")})
+            .drop("_row", "_dropped_row", "_dropped", "_lines"))

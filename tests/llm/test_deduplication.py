@@ -6,6 +6,8 @@ import string
 from corpora import odd_documents, prose
 
 import corpus_pipeline
+from pyspark.sql import functions as F
+
 from lotwise.llm import decontaminate, jaccard, line_templates, substrings
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -64,8 +66,10 @@ def test_leaks_are_found_inside_long_texts(spark, documents):
 
 def test_recurring_lines_stay_only_in_the_first_document(spark):
     rows = [(i, f"{prose(i, 12)}\nPage {i} of the printed catalogue\n{prose(i + 500, 12)}", "x") for i in range(1, 13)]
-    docs = spark.createDataFrame([*rows, (20, None, "x"), (21, "", "x")], "doc_id long, text string, dropped string")
-    out = {r.doc_id: r for r in line_templates.drop_recurring_lines(docs.drop("dropped")).collect()}
+    docs = spark.createDataFrame([*rows, (20, None, "x"), (21, "", "x")], "doc_id long, text string, dropped string").withColumn("row", F.lit(1))
+    result = line_templates.drop_recurring_lines(docs)
+    assert result.columns == ["doc_id", "text", "dropped", "row", "n_lines", "n_dropped"]
+    out = {r.doc_id: r for r in result.collect()}
     assert out[1].text == rows[0][1] and out[1].n_dropped == 0
     assert all(out[i].text == f"{prose(i, 12)}\n{prose(i + 500, 12)}" for i in range(2, 13))
     assert out[20].text is None and out[21].text == ""
@@ -98,3 +102,9 @@ def test_templates_that_share_their_leading_tokens_are_told_apart(spark):
     rows = [(i, "\n".join([*lines(i), prose(i + 400, 5), prose(i + 500, 12)])) for i in range(1, 25)]
     out = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert out == {i: text if i == 1 else "\n".join(text.split("\n")[3:]) for i, text in rows}
+
+
+def test_a_brief_line_in_every_document_goes(spark):
+    rows = [(i, f"{prose(i, 12)}\nRead more\n\n{prose(i + 500, 12)}") for i in range(60)] + [(i, f"{prose(i, 12)}\nOften said") for i in range(100, 120)]
+    out = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert out == {i: text if i == 0 else text.replace("\nRead more", "") for i, text in rows}

@@ -34,6 +34,20 @@ def test_quality_measures_match_brute_force(spark):
         assert not (r.base_failed and r.kept)
 
 
+def test_good_texts_in_other_languages_are_kept(spark):
+    texts = {
+        "Russian": "Утром над рекой поднялся густой туман, и рыбаки долго ждали на берегу, пока солнце не прогреет воду. Старик рассказывал внукам о прежних "
+                   "зимах, когда лёд держался до самого апреля, а дорога в соседнее село шла прямо через широкую замёрзшую реку мимо островов.",
+        "Italian": "La mattina il sole illumina le case della piazza e gli abitanti aprono le finestre per far entrare aria fresca. Il fornaio prepara il pane "
+                   "che i bambini mangiano con la marmellata, mentre i nonni parlano del raccolto e delle piogge che non sono ancora arrivate nella valle.",
+        "Greek": "Το πρωί οι ψαράδες γύρισαν στο λιμάνι με γεμάτα δίχτυα και όλοι στο χωριό κατέβηκαν να αγοράσουν φρέσκο ψάρι. Τα παιδιά έτρεχαν στην άμμο, "
+                 "ενώ οι γέροι κάθονταν στη σκιά του πλατάνου και μιλούσαν για τα ταξίδια που είχαν κάνει όταν ήταν νέοι στη θάλασσα."}
+    rows = spark.createDataFrame(list(enumerate(texts.values())), "doc_id long, text string")
+    assert all(r.kept and r.n_words >= 40 - 3 for r in quality_rules.apply_quality_rules(rows).collect())
+    listed = spark.createDataFrame([(1, prose(8, 60))], rows.schema)  # no function word at all
+    assert not quality_rules.apply_quality_rules(listed).first().kept
+
+
 def test_trigram_queries_name_what_a_match_must_hold():
     assert secret_scan.trigram_query("AKIA[A-Z0-9]{16,}") == [frozenset({"aki", "kia"})]
     assert secret_scan.trigram_query("[0-9a-f]{24,}") == []
@@ -63,6 +77,22 @@ def test_languages_of_held_out_texts(spark):
     assert got[100].lang_pred == got[101].lang_pred == "und"
 
 
+def test_languages_with_hundreds_of_letters_each(spark):
+    def text(lang, seed):  # made up: 300 letters of their own per language, the last ones beyond the basic plane
+        first = (0x4E00, 0x5E00, 0x20000)[lang]
+        rng = np.random.default_rng(seed)
+        return " ".join("".join(chr(first + int(c)) for c in rng.integers(0, 300, 4)) for _ in range(80))
+    rows = [(i, f"lang{i % 3}", text(i % 3, i)) for i in range(90)]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    got = {r.doc_id: r.lang_pred for r in language.predict_languages(docs.where("doc_id >= 60"), language.fit_languages(docs.where("doc_id < 60"))).collect()}
+    assert got == {i: lang for i, lang, _ in rows[60:]}
+
+
+def test_no_language_to_learn(spark):
+    docs = spark.createDataFrame([(1, None, "some text")], "doc_id long, lang string, text string")
+    assert language.predict_languages(docs, language.fit_languages(docs)).first().lang_pred == "und"
+
+
 def test_network_separates_held_out_texts():
     good = [prose(i, 40).encode() for i in range(120)]
     bad = [prose(i, 40).replace(" ", "$$ ").encode() for i in range(120)]
@@ -87,6 +117,18 @@ def test_every_token_lies_in_one_place(documents):
         assert held.offset.tolist() == [0, *held.length.cumsum()[:-1]] and held.length.sum() <= 64
 
 
+@pytest.mark.parametrize("histogram, sequences", [({100: 1000}, 25), ({4096: 3, 1: 4096}, 4), ({3000: 10, 1000: 10, 90: 11}, 11), ({2000: 3}, 2), ({}, 0)])
+def test_few_lengths_fill_their_sequences(histogram, sequences):
+    packs = packing.plan_packs(histogram, 4096)
+    assert sum(count for count, _ in packs) == sequences
+    assert all(sum(lengths) <= 4096 for _, lengths in packs)
+    placed = Counter()
+    for count, lengths in packs:
+        for length in lengths:
+            placed[length] += count
+    assert placed == histogram
+
+
 def test_word_encoder_equals_the_tokenizer():
     encoder = tokens.WordEncoder(tokenizer_path())
     texts = [t for _, t in odd_documents()] + ["It's ΟΔΟΣ ½ İx Größe, a\x1cb!? 12ab", "<|endoftext|> x"]
