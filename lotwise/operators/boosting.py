@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark import StorageLevel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressionModel, LinearRegression, LinearRegressionModel
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,13 +49,17 @@ class BoostingRules:
 
 @dataclass
 class BoostedRounds:
-    """``start`` (a linear model) plus ``shift`` plus the trees of the best round; ``losses`` has all rounds that ran."""
+    """``start`` (a linear model) plus ``shift`` plus the trees of the best round.
+
+    ``losses`` has all rounds that ran, ``means`` each feature's mean over the fitted rows.
+    """
 
     start: object
     shift: float
     trees: object
     losses: list[float] = field(default_factory=list)
     leaf_values: np.ndarray | None = None
+    means: list[float] = field(default_factory=list)
 
     @property
     def rounds_used(self) -> int:
@@ -70,14 +75,15 @@ class BoostedRounds:
         self.start.write().overwrite().save(f"{path}/start")
         self.trees.write().overwrite().save(f"{path}/trees")
         leaves = None if self.leaf_values is None else self.leaf_values.tolist()
-        rows = SparkSession.getActiveSession().createDataFrame([(self.shift, self.losses, leaves)], "shift double, losses array<double>, leaf_values array<array<double>>")
+        rows = SparkSession.getActiveSession().createDataFrame(
+            [(self.shift, self.losses, leaves, self.means)], "shift double, losses array<double>, leaf_values array<array<double>>, means array<double>")
         write_table(rows, f"{path}/rounds")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "BoostedRounds":
         rounds = spark.read.parquet(f"{path}/rounds").first()
         leaves = None if rounds["leaf_values"] is None else np.array(rounds["leaf_values"])
-        return cls(LinearRegressionModel.load(f"{path}/start"), rounds["shift"], GBTRegressionModel.load(f"{path}/trees"), rounds["losses"], leaves)
+        return cls(LinearRegressionModel.load(f"{path}/start"), rounds["shift"], GBTRegressionModel.load(f"{path}/trees"), rounds["losses"], leaves, rounds["means"])
 
     def transform(self, df: DataFrame, out: str = "pred") -> DataFrame:
         """Adds the prediction; columns named ``_start``, ``_trees`` and ``_leaves`` must be free."""
@@ -125,6 +131,7 @@ def fit_rounds(train: DataFrame, rules: BoostingRules = BoostingRules(), level:
     rows = train.select(F.col(features_col).alias("features"), F.col("label").cast("double").alias("label"), carve.alias("carve"))
     start = LinearRegression(featuresCol="features", predictionCol="pred", regParam=0.0).fit(rows.where(~F.col("carve")))
     data = start.transform(rows)
+    means = data.where(~F.col("carve")).agg(Summarizer.mean(F.col("features"))).first()[0].toArray().tolist()
     shift = 0.0
     if level is not None:
         shift = data.where(~F.col("carve")).agg(F.percentile_approx(F.col("label") - F.col("pred"), F.lit(level), F.lit(10_000))).first()[0] or 0.0
@@ -163,7 +170,7 @@ def fit_rounds(train: DataFrame, rules: BoostingRules = BoostingRules(), level:
         leaf_values = np.zeros((best, max(map(len, values[:best]))))
         for i, v in enumerate(values[:best]):
             leaf_values[i, :len(v)] = v
-    return BoostedRounds(start, shift, _assembled(spark, trees[:best], rules.rate, start.numFeatures), losses, leaf_values)
+    return BoostedRounds(start, shift, _assembled(spark, trees[:best], rules.rate, start.numFeatures), losses, leaf_values, means)
 
 
 def rounds_report(spark: SparkSession, model: BoostedRounds) -> DataFrame:

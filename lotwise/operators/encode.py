@@ -197,6 +197,17 @@ class FeaturePreprocessor:
             names.append(enc)
         return names
 
+    @property
+    def source_columns(self) -> list[str]:
+        """The listing columns that features are made from, each once."""
+        return list(dict.fromkeys([*self.numeric_cols, *self.low_card_cols, *([self.high_card_col] if self._encoded_name() else [])]))
+
+    @property
+    def feature_sources(self) -> list[str]:
+        """The column that each feature comes from, in the order of ``feature_names``."""
+        sources = [*self.numeric_cols, *self.numeric_cols, *(c for c, levels in self.state["vocab"].items() for _ in levels)]
+        return sources + ([self.high_card_col] if self._encoded_name() else [])
+
     def _finish(self, df: DataFrame) -> DataFrame:
         df = apply_medians(df, self.state["medians"], self.numeric_cols)
         df = df.select("*", *[e.alias(n) for n, e in one_hot_columns(self.state["vocab"])])

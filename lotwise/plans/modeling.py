@@ -9,6 +9,7 @@ from lotwise import config as C
 from lotwise.operators import boosting as bo
 from lotwise.operators import encode as en
 from lotwise.operators import evaluate as ev
+from lotwise.operators import explain
 from lotwise.operators import models as mo
 from lotwise.operators import split as sp
 from lotwise.operators.market import price_segment
@@ -127,6 +128,12 @@ def gradient_boosting_rounds_report(spark: SparkSession, data_dir: str) -> DataF
     return bo.rounds_report(spark, bo.fit_rounds(tr))
 
 
+def explained_price_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each column of a held-out listing adds to or takes from the boosted model's average prediction."""
+    pre, tr, te = _fit_on_holdout(spark, data_dir)
+    return explain.explain_predictions(bo.fit_rounds(tr), te, pre.source_columns, pre.feature_sources)
+
+
 def oof_price_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-fold log-price prediction for every cleaned listing."""
     return mo.oof_predictions(inputs.model_table_checkpointed(spark, data_dir))

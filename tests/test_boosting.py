@@ -9,6 +9,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from lotwise.operators import boosting as bo
+from lotwise.operators.explain import explain_predictions
 from lotwise.operators.price_scorer import PriceScorer
 
 QUICK = bo.BoostingRules(rate=0.3, max_depth=3, min_rows_per_leaf=10, patience=3)
@@ -54,6 +55,25 @@ def test_quantile_bands_hold_their_share(waves):
     assert width[True] > 1.3 * width[False]
 
 
+def test_contributions_add_up_to_the_prediction(spark):
+    rng = np.random.default_rng(5)
+    x = rng.uniform(-1, 1, (900, 4))
+    rows = [(i, *map(float, r), float(3 * r[0] + (r[1] > 0.2) + rng.normal(0, 0.05))) for i, r in enumerate(x)]
+    df = VectorAssembler(inputCols=list("abcd"), outputCol="features").transform(spark.createDataFrame(rows, "id long, a double, b double, c double, d double, label double"))
+    model = bo.fit_rounds(df, QUICK)
+    asked = df.where("id < 40").union(df.where("id = 3"))
+    got = explain_predictions(model, asked, ["steep", "step", "noise", "unused"], ["steep", "step", "noise", "noise"]).toPandas()
+    assert len(got) == 41 * 4 and got.base_log.nunique() == 1
+    carve = bo.unit_from_hex(bo.md5_key("id", "42:carve")) < 0.1
+    fitted = model.transform(df.where(~carve)).agg(F.avg("pred")).first()[0]
+    assert got.base_log.iloc[0] == pytest.approx(fitted, abs=1e-9)
+    for _, own in got.drop_duplicates(["id", "feature"]).groupby("id"):
+        assert own.base_log.iloc[0] + own.contribution.sum() == pytest.approx(own.pred_log.iloc[0], abs=1e-9)
+        assert own.sort_values("rank").contribution.abs().is_monotonic_decreasing and sorted(own["rank"]) == [1, 2, 3, 4]
+    size = got.groupby("feature").contribution.apply(lambda c: c.abs().mean())
+    assert size["steep"] > size["step"] > 5 * size["noise"] and size["unused"] == 0
+
+
 def cars(n, first_id=0, model=None):
     """Listings made up for the test, worth less with age and miles."""
     rng = random.Random(first_id)
