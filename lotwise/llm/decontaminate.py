@@ -1,13 +1,14 @@
-"""Benchmark decontamination: exact containment search over shingles.
+"""Benchmark decontamination: MinHash containment search, verified by exact shingle containment.
 
 A test item of a few dozen words inside a document of thousands has a tiny
 Jaccard similarity, so signatures of equal size on both sides would miss it.
-The search therefore joins documents with all shingles of all items and takes
-the exact share of each item that a document holds.
+Here the sketch belongs to the item and grows with it: a document that holds the
+share t of an item's n shingles must hold one of the ``n - ceil(t * n) + 1``
+smallest of their hashes.  Items are partitioned by size; in each partition the
+sketch is as large as its smallest item allows, so none is missed.
 
-An item of n shingles also has a MinHash sketch, its ``n - ceil(t * n) + 1``
-smallest shingle hashes, of which a document with the share t must hold one.
-It is only a flag here and spares no work, as all shingles are joined anyway.
+Documents are joined with sketches only.  The few pairs found are candidates,
+and only for these are all shingles of document and item compared.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from lotwise.llm.expressions import shingle_hashes
 
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
-# Item shingles up to this many rows (16 bytes each) are broadcast; more are joined by a shuffle.
+# Sketches up to this many rows (16 bytes each) are broadcast; more are joined by a shuffle.
 BROADCAST_ROWS = 2_000_000
 
 
@@ -29,14 +30,26 @@ def folded_words(text: Column) -> Column:
     return F.filter(F.split(spaced, " "), lambda w: w != "")
 
 
-def item_sketches(items: DataFrame, item_id: str, text: str, threshold: float, k: int) -> DataFrame:
-    """One row per item shingle: item, shingle, n (the item's size) and whether the sketch holds it."""
-    n = F.size("shingles")
-    keep = n - F.ceil(n * threshold - 1e-9).cast("int") + 1
-    return (items.select(F.col(item_id).alias("item"), F.col(text).alias("text")).distinct()
-            .select("item", F.sort_array(F.array_distinct(shingle_hashes(folded_words(F.col("text")), k))).alias("shingles"))
-            .select("item", n.alias("n"), keep.alias("keep"), F.posexplode("shingles").alias("rank", "shingle"))
-            .select("item", "n", "shingle", (F.col("rank") < F.col("keep")).alias("in_sketch")))
+def _shingles(rows: DataFrame, key: str, k: int) -> DataFrame:
+    """``key, shingles``: the distinct shingle hashes of each text, ascending."""
+    return rows.select(key, F.sort_array(F.array_distinct(shingle_hashes(folded_words(F.col("text")), k))).alias("shingles"))
+
+
+def item_sketches(items: DataFrame, threshold: float) -> DataFrame:
+    """``item, shingle``: the smallest of the shingles ``wanted`` of each item, of which every document that holds enough of it has one.
+
+    Sizes from one power of two to the next are one partition.  The part of an
+    item that may be missing is ``n - ceil(t * n)`` shingles; the sketch has one more,
+    taken for the largest size of the partition, but never more than the item has.
+    """
+    n = F.size("wanted")
+    largest = F.pow(F.lit(2), F.floor(F.log2(n)) + 1) - 1
+    spare = F.floor(largest * (1 - threshold) + 1e-9).cast("int")
+    return items.where(n > 0).select("item", F.explode(F.slice("wanted", 1, F.least(n, spare + 1))).alias("shingle"))
+
+
+def _bounded(df: DataFrame) -> DataFrame:
+    return F.broadcast(df) if df.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else df
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", item_id: str = "item_id",
@@ -46,20 +59,19 @@ def find_leaks(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", item_i
     Returns ``doc_id, item_id, n_shingles, n_found, containment``.  Texts that
     are null, empty or shorter than ``k`` words have no shingles and match
     nothing; ties and repeated rows give one pair; a null document id is
-    reported as null.  Shingles are compared as 64-bit hashes.
+    reported as null.  Other columns aren't read.  Very long texts are one row of shingles each.
+    Shingles are compared as 64-bit hashes.
     """
-    sketches = item_sketches(items, item_id, text, threshold, k)
-    if sketches.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
-        sketches = F.broadcast(sketches)
-    # one row per document and distinct shingle, met with the shingles of all items
-    met = (docs.select(F.col(doc_id).alias("doc"), F.explode(
-               F.array_distinct(shingle_hashes(folded_words(F.col(text)), k))).alias("shingle"))
-           .join(sketches, "shingle"))
-    found = (met.groupBy("doc", "item", "n")
-             .agg(F.countDistinct("shingle").alias("found"), F.max("in_sketch").alias("candidate")))
-    return (found.where(F.col("candidate") & (F.col("found") >= F.col("n") * threshold - 1e-9))
+    texts = docs.select(F.xxhash64(doc_id, text).alias("row"), F.col(doc_id).alias("doc"), F.col(text).alias("text"))
+    known = _shingles(items.select(F.col(item_id).alias("item"), F.col(text).alias("text")).distinct(), "item", k).withColumnRenamed("shingles", "wanted")
+    sketches = _bounded(item_sketches(known, threshold))
+    candidates = (_shingles(texts, "row", k).select("row", F.explode("shingles").alias("shingle")).join(sketches, "shingle")
+                  .select("row", "item").distinct())
+    n, found = F.size("wanted"), F.size(F.array_intersect("wanted", "shingles"))
+    pairs = texts.join(candidates, "row").select("doc", "item", shingle_hashes(folded_words(F.col("text")), k).alias("shingles")).join(known, "item")
+    return (pairs.select("doc", "item", n.alias("n"), found.alias("found")).groupBy("doc", "item", "n").agg(F.max("found").alias("found")).where(F.col("found") >= F.col("n") * threshold - 1e-9)
             .select(F.col("doc").alias(doc_id), F.col("item").alias(item_id), F.col("n").cast("long").alias("n_shingles"),
-                    F.col("found").alias("n_found"), (F.col("found") / F.col("n")).alias("containment")))
+                    F.col("found").cast("long").alias("n_found"), (F.col("found") / F.col("n")).alias("containment")))
 
 
 def drop_leaking(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", **options) -> DataFrame:
