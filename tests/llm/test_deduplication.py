@@ -3,6 +3,7 @@
 import re
 import string
 
+import numpy as np
 from corpora import odd_documents, prose
 
 import corpus_pipeline
@@ -46,6 +47,21 @@ def test_near_duplicate_groups_match_brute_force(documents):
     assert all((r.n_shingles, r.component_id) == (len(sets[r.doc_id]), group[r.doc_id]) for r in rows if r.doc_id is not None)
 
 
+def test_similar_sets_share_a_key_and_unrelated_ones_none():
+    rng = np.random.default_rng(1)
+    seen, unrelated = set(), 0
+    for n in [*range(1, 60), *range(60, 3000, 97)]:
+        for percent in (80, 85, 100):
+            grams = np.unique(rng.integers(0, 1 << 63, n, dtype=np.uint64))
+            keys = jaccard._blocks(grams, percent)
+            unrelated += len(seen & set(keys.tolist()))
+            seen |= set(keys.tolist())
+            other = int(2 * n * (100 - percent) / (100 + percent)) // 2  # replaced n-grams that keep the similarity
+            changed = np.unique(np.append(rng.permutation(grams)[other:], rng.integers(0, 1 << 63, other, dtype=np.uint64)))
+            assert set(keys.tolist()) & set(jaccard._blocks(changed, percent).tolist())
+    assert unrelated == 0
+
+
 def test_chains_of_links_reach_the_smallest_id(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(5, 25)] + [(40, 41), (41, 42)], "a long, b long")
     got = {r.node: r.component for r in jaccard.connected_components(links).collect()}
@@ -64,6 +80,29 @@ def test_leaks_are_found_inside_long_texts(spark, documents):
     assert decontaminate.drop_leaking(docs, items).count() == docs.count() - 2
 
 
+def test_leaks_match_brute_force(spark):
+    def shingles(text):
+        words = re.findall(r"\w+", (text or "").lower())
+        return {tuple(words[i:i + 5]) for i in range(len(words) - 4)}
+    items = [(i, prose(i, 8 + 3 * i)) for i in range(20)]
+    docs = []
+    for i, text in items:  # each item with more and more of its words changed, between other words
+        for changes in range(4):
+            words = text.split()
+            for c in range(changes):
+                words[(c * 7 + i) % len(words)] = "other"
+            docs.append((10 * i + changes, f"{prose(i + 50, 30)}, {' '.join(words)}. {prose(i + 90, 20)}", "x"))
+    want = {(d, i) for d, text, _ in docs for i, item in items if len(shingles(item) & shingles(text)) >= 0.8 * len(shingles(item)) - 1e-9}
+    got = decontaminate.find_leaks(spark.createDataFrame(docs, "doc_id long, text string, item string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in got.collect()} == want and len(want) > 25
+
+
+def test_no_items_or_documents(spark, documents):
+    items = spark.createDataFrame([], "item_id long, text string")
+    assert decontaminate.find_leaks(documents, items).count() == 0
+    assert decontaminate.find_leaks(documents.limit(0), items).count() == 0
+
+
 def test_recurring_lines_stay_only_in_the_first_document(spark):
     rows = [(i, f"{prose(i, 12)}\nPage {i} of the printed catalogue\n{prose(i + 500, 12)}", "x") for i in range(1, 13)]
     docs = spark.createDataFrame([*rows, (20, None, "x"), (21, "", "x")], "doc_id long, text string, dropped string").withColumn("row", F.lit(1))
