@@ -1,17 +1,22 @@
 """Corpus preparation from raw documents to packed training sequences.
 
 Stages run in the order of ``STAGES``.  Each takes the table that the stage
-before it wrote and returns the one that the next reads, so a failed run
-resumes at a stage and no plan grows beyond one of them.
+before it wrote and returns the one that the next reads, so no plan grows beyond
+one of them.  ``run`` with the folder of a failed run resumes at the stage that failed.
+
+Every stage takes an empty table, null and empty texts, repeated rows and any
+further columns (names that begin with ``_`` are reserved), and works on whole texts of any length.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.llm import decontaminate, jaccard, line_templates, packing, quality_rules, queries
 from lotwise.llm.storage import stored
+from lotwise.session import new_work_dir
 from lotwise.sources.tables import table_path
 
 SHINGLE_WORDS = 5
@@ -20,7 +25,8 @@ SIMILARITY_PERCENT = 80
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that break no quality rule; empty ones go."""
-    return quality_rules.apply_quality_rules(docs).where("kept").select(*docs.columns)
+    whole = docs.select(F.struct("*").alias("_row"), "text")  # a column may have the name of a measure
+    return quality_rules.apply_quality_rules(whole).where("kept").select("_row.*")
 
 
 def _with_words(cut: DataFrame, columns: list[str]) -> DataFrame:
@@ -71,9 +77,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of ``sf_dir``; each result but the last is written and read again."""
+def _finished(spark: SparkSession, marker: str) -> bool:
+    try:
+        return not spark.read.schema("id long").parquet(marker).isEmpty()
+    except AnalysisException as missing:
+        if "PATH_NOT_FOUND" in str(missing):
+            return False
+        raise
+
+
+def run(spark: SparkSession, sf_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the documents of ``sf_dir``; each result but the last is written and read again.
+
+    ``run_dir`` (default: a new folder in the shared one) holds the results, and a marker for
+    each finished stage: such stages are not repeated when the folder is given again.
+    """
+    folder = run_dir or new_work_dir(spark, "corpus-pipeline")
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
     for name, stage in STAGES[:-1]:
-        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        path, marker = (f"{folder}/{part}/{name.replace(' ', '-')}" for part in ("stages", "finished"))
+        if not _finished(spark, marker):
+            stage(spark, docs, sf_dir).write.mode("overwrite").option("compression", "zstd").parquet(path)
+            spark.range(1).write.mode("overwrite").parquet(marker)
+        docs = spark.read.parquet(path)
     return STAGES[-1][1](spark, docs, sf_dir)
