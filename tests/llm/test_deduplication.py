@@ -4,6 +4,7 @@ import re
 import string
 
 import numpy as np
+import pytest
 from corpora import odd_documents, prose
 
 import corpus_pipeline
@@ -147,3 +148,25 @@ def test_a_brief_line_in_every_document_goes(spark):
     rows = [(i, f"{prose(i, 12)}\nRead more\n\n{prose(i + 500, 12)}") for i in range(60)] + [(i, f"{prose(i, 12)}\nOften said") for i in range(100, 120)]
     out = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert out == {i: text if i == 0 else text.replace("\nRead more", "") for i, text in rows}
+
+
+def test_pipeline_resumes_at_the_stage_that_failed(spark, tmp_path, monkeypatch):
+    rows = [(i, "this is the end of " + prose(i, 60), i) for i in range(8)] + [(20, None, 1), (21, "too short", 2)]
+    spark.createDataFrame(rows, "doc_id long, text string, n_words int").write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(1, prose(3, 60))], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    calls = []
+
+    def counted(name, stage):
+        def run(*given):
+            calls.append(name)
+            if name == "benchmark decontamination" and calls.count(name) == 1:
+                raise RuntimeError("lost")
+            return stage(*given)
+        return name, run
+    stages = [counted(n, s) for n, s in corpus_pipeline.STAGES[:-1]] + [("kept", lambda spark, docs, folder: docs)]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    with pytest.raises(RuntimeError):
+        corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "run"))
+    result = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "run")).collect()
+    assert calls == [n for n, _ in stages[:-1]] + ["benchmark decontamination"]
+    assert sorted(result) == [r for r in rows[:8] if r[0] != 3]
