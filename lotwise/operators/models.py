@@ -47,22 +47,28 @@ def fit_linear(train: DataFrame, features_col: str = "features"):
                             regParam=0.0, elasticNetParam=0.0, standardization=True).fit(train)
 
 
-def fit_forest(train: DataFrame, n_trees: int = 300, max_depth: int = 20, min_rows_per_leaf: int = 10,
-               seed: int = C.RANDOM_SEED, features_col: str = "features"):
-    """Random forest regressor (bootstrap samples, all features considered at each split)."""
+def fit_forest(train: DataFrame, n_trees: int = 300, max_depth: int = 20, min_rows_per_leaf: int = 100,
+               seed: int = C.RANDOM_SEED, features_col: str = "features") -> "BoostedModel":
+    """Random forest on what a least-squares fit leaves over (bootstrap samples, a third of the features at each split).
+
+    Log price is nearly linear in age and miles; a forest alone spends its depth
+    on stairs along that line.
+    """
     ensure_checkpoint_dir(train.sparkSession)
-    return RandomForestRegressor(featuresCol=features_col, labelCol="label", predictionCol="pred",
-                                 numTrees=n_trees, maxDepth=max_depth, minInstancesPerNode=min_rows_per_leaf,
-                                 featureSubsetStrategy="all", seed=seed, cacheNodeIds=True,
-                                 checkpointInterval=10).fit(train)
+    base = fit_linear(train, features_col)
+    rest = base.transform(train).withColumn("label", F.col("label") - F.col("pred")).drop("pred")
+    forest = RandomForestRegressor(featuresCol=features_col, labelCol="label", predictionCol="pred",
+                                   numTrees=n_trees, maxDepth=max_depth, minInstancesPerNode=min_rows_per_leaf,
+                                   featureSubsetStrategy="onethird", seed=seed, cacheNodeIds=True,
+                                   checkpointInterval=10).fit(rest)
+    return BoostedModel(base, forest, features_col)
 
 
 class BoostedModel:
-    """Boosted trees on top of an initial linear estimate: pred = linear(x) + sum of trees(x).
+    """Trees on top of an initial linear estimate: pred = linear(x) + trees(x).
 
-    Starting the boosting from a linear fit (instead of a constant) lets the
-    trees spend their rounds on the non-linear remainder; the trees are
-    stopped early on a carve-out of the training rows.
+    Starting from a linear fit (instead of a constant) lets the trees spend
+    themselves on the non-linear remainder.
     """
 
     def __init__(self, base, trees, features_col: str = "features"):

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwise import config as C
-from lotwise.functions.ranking import exact_rank, md5_key
+from lotwise.functions.ranking import exact_rank, md5_key, unit_from_hex
+from lotwise.session import cut_lineage
 
 DECILE_LEVELS = tuple(round(0.1 * i, 1) for i in range(1, 10))
 
@@ -79,9 +80,13 @@ def kfold_assignment(df: DataFrame, k: int = 5, seed: int = C.RANDOM_SEED, key:
 
 def deterministic_sample(df: DataFrame, n: int = 40000, salt: str = "42", key: str = "id") -> DataFrame:
     """The first n rows in ascending hex MD5 of ``salt:key`` (all rows if fewer)."""
-    hexcol = "_sample_hex"
-    ranked = exact_rank(df.withColumn(hexcol, md5_key(key, salt)), hexcol, (), "_sample_rank")
-    return ranked.filter(F.col("_sample_rank") <= n).drop(hexcol, "_sample_rank")
+    rows = cut_lineage(df)
+    total, order = rows.count(), md5_key(key, salt)
+    # the keys are spread evenly, so about n rows lie below this share of them, and only these are sorted
+    share = (n + 6 * n ** 0.5 + 10) / max(total, 1)
+    while share < 1 and rows.where(unit_from_hex(order) < share).count() < n:
+        share *= 2
+    return rows.where(unit_from_hex(order) < share).orderBy(order).limit(n)
 
 
 def id_mod_holdout(df: DataFrame, modulus: int = 5, key: str = "id") -> DataFrame:

@@ -42,24 +42,6 @@ def keyword_flag(df: DataFrame) -> DataFrame:
     return df.withColumn("keyword_flag", (F.col("desc_trim_luxury") == 1) | (F.col("desc_equip_count") > 0))
 
 
-def alignment_mismatches(left: DataFrame, right: DataFrame, key: str, columns) -> DataFrame:
-    """One-row count of keys missing on either side or differing (null-safe) in any column."""
-    a = left.select(key, *[F.col(c).alias(f"l_{c}") for c in columns], F.lit(True).alias("_l"))
-    b = right.select(key, *[F.col(c).alias(f"r_{c}") for c in columns], F.lit(True).alias("_r"))
-    j = a.join(b, key, "full")
-    differs = F.col("_l").isNull() | F.col("_r").isNull()
-    for c in columns:
-        differs = differs | ~F.col(f"l_{c}").eqNullSafe(F.col(f"r_{c}"))
-    return j.agg(count_if(differs).alias("mismatches"))
-
-
-def assert_aligned(left: DataFrame, right: DataFrame, key: str, columns) -> None:
-    """Abort when two tables do not hold the same rows on ``columns`` by ``key``."""
-    n = alignment_mismatches(left, right, key, columns).first()["mismatches"]
-    if n:
-        raise ValueError(f"{n} rows are not aligned on {key}; refusing to join text features")
-
-
 def keyword_price_premium(flagged: DataFrame, group_cols=("manufacturer", "model", "year"),
                           min_rows: int = 20) -> DataFrame:
     """Within-group price premium of keyword listings, summarised over qualifying groups."""

@@ -109,7 +109,7 @@ def linear_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Random forest of log price (300 trees, depth <= 20, >= 10 rows per leaf); held-out predictions."""
+    """Random forest of log price (300 trees, depth up to 20) on top of a linear fit; held-out predictions."""
     _, tr, te = _fit_on_holdout(spark, data_dir)
     return mo.predict(mo.fit_forest(tr), te).select("id", "pred_log")
 

@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lotwise.operators import attrition, closings, comparables, ingest, market, profile, state_prices, text_reports
+from lotwise.operators.alignment import require_aligned, table_alignment
 from lotwise.operators.clean import clean_listings
-from lotwise.operators.features import add_description_features
 from lotwise.plans import inputs
 from lotwise.session import new_work_dir
 from lotwise.sources import write_table
@@ -176,10 +176,9 @@ def description_availability(spark, data_dir):
 
 
 def keyword_price_premium(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keyword premium within (make, model, year) groups; the text table is checked for alignment."""
-    cleaned = inputs.cleaned(spark, data_dir)
-    text_table = add_description_features(inputs.cleaned(spark, data_dir))
-    text_reports.assert_aligned(text_table, cleaned, "id", ("manufacturer", "model", "year", "price", "odometer"))
+    """Keyword premium within (make, model, year) groups; the text table must hold the cleaned listings."""
+    text_table = inputs.model_table(spark, data_dir)
+    require_aligned(table_alignment(text_table, inputs.cleaned(spark, data_dir), "state", ["id", "manufacturer", "model", "year", "price", "odometer"]))
     return text_reports.keyword_price_premium(text_reports.keyword_flag(text_table))
 
 

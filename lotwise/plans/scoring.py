@@ -6,7 +6,7 @@ the current score per (post, model) first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotwise import config as C
@@ -237,14 +237,14 @@ def contamination_metric_gate(spark: SparkSession, data_dir: str, max_share_pct:
     spine = spark.range(1).select(F.explode(F.array(F.lit("all"), F.lit("contaminated"), F.lit("clean")))
                                   .alias("subset"))
     m = spine.join(m, "subset", "left")
-    from lotwise.operators.market import _attach
-    ref = m.filter(F.col("subset") == "all").select(F.col("rmse").alias("_all_rmse"), F.col("rows").alias("_all_n"))
-    cnt = m.filter(F.col("subset") == "contaminated").select(F.col("rows").alias("_cont_n"))
-    clean = m.filter(F.col("subset") == "clean").select(F.col("rmse").alias("_clean_rmse"))
-    j = _attach(_attach(_attach(m, ref), cnt), clean)
-    change = 100.0 * (F.col("rmse") / F.col("_all_rmse") - 1)
-    clean_change = 100.0 * (F.col("_clean_rmse") / F.col("_all_rmse") - 1)
-    share = 100.0 * F.coalesce(F.col("_cont_n"), F.lit(0)) / F.col("_all_n")
+    three_rows = Window.partitionBy(F.lit(1))
+
+    def of(subset: str, measure: str):
+        return F.max(F.when(F.col("subset") == subset, F.col(measure))).over(three_rows)
+
+    change = 100.0 * (F.col("rmse") / of("all", "rmse") - 1)
+    clean_change = 100.0 * (of("clean", "rmse") / of("all", "rmse") - 1)
+    share = 100.0 * F.coalesce(of("contaminated", "rows"), F.lit(0)) / of("all", "rows")
     passed = F.coalesce((share < max_share_pct) & (F.abs(clean_change) < max_change_pct), F.lit(False))
-    return j.select("subset", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"), "rmse", "mae", "mape", "r2",
+    return m.select("subset", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"), "rmse", "mae", "mape", "r2",
                     change.alias("rmse_change_pct"), passed.alias("passed"))
