@@ -17,10 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.llm.expressions import shingle_hashes
+from lotwise.llm.storage import stored
 
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
-# Sketches up to this many rows (16 bytes each) are broadcast; more are joined by a shuffle.
+# Sketches and candidates up to this many rows (16 bytes each) are broadcast; more are joined by a shuffle.
 BROADCAST_ROWS = 2_000_000
 
 
@@ -65,8 +66,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", item_i
     texts = docs.select(F.xxhash64(doc_id, text).alias("row"), F.col(doc_id).alias("doc"), F.col(text).alias("text"))
     known = _shingles(items.select(F.col(item_id).alias("item"), F.col(text).alias("text")).distinct(), "item", k).withColumnRenamed("shingles", "wanted")
     sketches = _bounded(item_sketches(known, threshold))
-    candidates = (_shingles(texts, "row", k).select("row", F.explode("shingles").alias("shingle")).join(sketches, "shingle")
-                  .select("row", "item").distinct())
+    met = _shingles(texts, "row", k).select("row", F.explode("shingles").alias("shingle")).join(sketches, "shingle")
+    candidates = _bounded(stored(met.select("row", "item").distinct(), "leak-candidates"))  # so no text is shuffled to meet them
     n, found = F.size("wanted"), F.size(F.array_intersect("wanted", "shingles"))
     pairs = texts.join(candidates, "row").select("doc", "item", shingle_hashes(folded_words(F.col("text")), k).alias("shingles")).join(known, "item")
     return (pairs.select("doc", "item", n.alias("n"), found.alias("found")).groupBy("doc", "item", "n").agg(F.max("found").alias("found")).where(F.col("found") >= F.col("n") * threshold - 1e-9)
