@@ -39,8 +39,8 @@ SHINGLE_WORDS = 4
 SIMILARITY_PERCENT = 85
 # Documents are compared within bands of set sizes; each band is wider than the last by this factor.
 BAND = 1.6
-# Blocks beyond the bound, and one more for every so many: the more, the fewer sets have as many blocks without n-grams.
-SPARE_BLOCKS, BLOCKS_PER_SPARE = 3, 12
+# Blocks beyond those that two similar sets can differ in.
+SPARE_BLOCKS = 3
 SKETCH_BITS, PARITY_BITS = 256, 512
 SKETCH = [f"s{i}" for i in range((SKETCH_BITS + PARITY_BITS) // 64)]
 # Sketches of a pair at the bound differ in so many bits more with a chance under 1 in 10^10.
@@ -73,10 +73,10 @@ def shingle_sets(texts: pa.Array, k: int) -> tuple[np.ndarray, np.ndarray]:
 def _blocks(grams: np.ndarray, percent: int) -> np.ndarray:
     """Keys of the blocks of one set, for its band of sizes and for the next if a partner may be there.
 
-    Blocks without n-grams have no key, or unrelated sets would meet there.  Two
-    similar sets that agree on no others both have more of these than a set can
-    do without.  Such a set also has its smallest n-grams as keys: of all but
-    the share that must be common, similar sets have one in common.
+    Blocks without n-grams have no key, or unrelated sets would meet there.  If two
+    similar sets agree on no others, each has its n-grams in no more blocks than
+    it may differ in from a similar set.  Such a set also has its smallest n-grams
+    as keys, one more than may be missing from a similar set, so these have one in common.
     """
     keys, n = [], len(grams)
     band = int(math.log(n) / math.log(BAND))
@@ -85,13 +85,13 @@ def _blocks(grams: np.ndarray, percent: int) -> np.ndarray:
         if b > band and n * 100 < low * percent:
             continue
         bound = int(2 * high * (100 - percent) / (100 + percent))
-        blocks = bound + 1 + (SPARE_BLOCKS + bound // BLOCKS_PER_SPARE if bound else 0)
+        blocks = bound + 1 + (SPARE_BLOCKS if bound else 0)
         sums, held = np.zeros(blocks, np.uint64), np.zeros(blocks, bool)
         place = (grams % np.uint64(blocks)).astype(np.int64)
         np.add.at(sums, place, mix(grams))
         held[place] = True
         keys.append(mix(sums[held] + mix(np.flatnonzero(held).astype(np.uint64) + np.uint64((b + 1) << 32))))
-        if blocks - int(held.sum()) >= blocks - bound:
+        if held.sum() <= min(bound, n * (100 - percent) // percent):
             keys.append(mix(grams[:n - -(-n * percent // 100) + 1] + np.uint64(b + 1)))
     return np.concatenate(keys)
 
