@@ -20,6 +20,7 @@ from lotwise.operators import intervals as iv
 from lotwise.operators import market as mk
 from lotwise.operators import models as mo
 from lotwise.operators import split as sp
+from lotwise.operators.explain import explain_predictions
 from lotwise.operators.price_scorer import PriceScorer
 from lotwise.operators.quantiles import median_by
 from lotwise.plans import inputs
@@ -179,9 +180,20 @@ def listing_note():
 
 
 def listing_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ranked suspicious listings with a short human-readable note each."""
-    report = suspicious_listing_report(spark, data_dir)
-    return report.select("slice", "id", "priority", listing_note().alias("note"))
+    """The ranked suspicious listings with a short human-readable note each.
+
+    The note ends with the column that moves the listing's price estimate most,
+    by a model fitted on all other listings.
+    """
+    report = cut_lineage(suspicious_listing_report(spark, data_dir))
+    listings = inputs.model_table_checkpointed(spark, data_dir)
+    scorer = PriceScorer.fit(listings.join(report.select("id"), "id", "left_anti"), bo.BoostingRules(rate=0.1, max_depth=4, patience=10))
+    pre = scorer.encoders
+    encoded = pre.transform(listings.join(report.select("id").distinct(), "id", "left_semi"))
+    main = explain_predictions(scorer.model, encoded, pre.source_columns, pre.feature_sources).where("rank = 1").select("id", "feature", "contribution")
+    change = F.round(100 * F.expm1("contribution")).cast("long")
+    reason = F.format_string("; its %s moves the estimate most (%s%s%%)", F.replace("feature", F.lit("_"), F.lit(" ")), F.when(change > 0, "+").otherwise(""), change)
+    return report.join(main, "id").select("slice", "id", "priority", F.concat(listing_note(), reason).alias("note"))
 
 
 # intervals ---------------------------------------------------------------------------------
