@@ -45,6 +45,25 @@ def test_stops_at_the_most_rounds(waves):
     assert len(bo.fit_rounds(waves, bo.BoostingRules(max_rounds=2, max_depth=2)).losses) == 2
 
 
+def test_rounds_share_jobs(spark, waves):
+    spark.sparkContext.setJobGroup("many rounds", "")
+    model = bo.fit_rounds(waves, bo.BoostingRules(max_rounds=60, patience=60, max_depth=2))
+    spark.sparkContext.setJobGroup("others", "")
+    assert len(model.losses) == 60
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("many rounds")) < 30
+
+
+def test_shards_make_one_model(waves, monkeypatch):
+    monkeypatch.setattr(bo, "ROWS_PER_SHARD", 500)
+    model = bo.fit_rounds(waves, QUICK, node_means=True)
+    assert model.getNumTrees == 3 * model.rounds_used
+    scored = model.transform(waves).withColumn("carved", bo.is_carved(QUICK))
+    means = {r.carved: r for r in scored.groupBy("carved").agg(F.avg("pred").alias("pred"), F.avg((F.col("label") - F.col("pred")) ** 2).alias("loss")).collect()}
+    assert means[True].loss == pytest.approx(min(model.losses), abs=1e-9)
+    base = model.start.intercept + model.start.coefficients[0] * model.means[0] + model.trees.nodes[model.trees.roots, 4].sum()
+    assert base == pytest.approx(means[False].pred, abs=1e-9)
+
+
 def test_quantile_bands_hold_their_share(waves):
     bands = bo.quantile_loss_bands(waves, waves.select("id", "features"), rules=QUICK).join(waves, "id")
     below = bands.agg(*[F.avg((F.col("label") <= F.col(c)).cast("int")) for c in ("lower_log", "median_log", "upper_log")]).first()
