@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lotwise.operators import boosting as bo
 from lotwise.operators.explain import explain_predictions
 from lotwise.operators.price_scorer import PriceScorer
+from lotwise.operators.trees import Bins, TreeRules, Trees, grow_tree
 
 QUICK = bo.BoostingRules(rate=0.3, max_depth=3, min_rows_per_leaf=10, patience=3)
 
@@ -53,6 +54,38 @@ def test_rounds_share_jobs(spark, waves):
     assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("many rounds")) < 30
 
 
+def test_losses_do_not_depend_on_batches(spark, waves, monkeypatch):
+    monkeypatch.setattr(bo, "ROWS_PER_SHARD", 500)
+    whole = bo.fit_rounds(waves, QUICK).losses
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "7")
+    try:
+        assert bo.fit_rounds(waves, QUICK).losses == whole
+    finally:
+        spark.conf.set(setting, before)
+
+
+def test_rows_end_where_the_splits_lead_them():
+    rng = np.random.default_rng(3)
+    x = rng.integers(0, 6, (400, 3)).astype(float)
+    x[::50, 1] = np.nan
+    bins, grown = Bins([np.arange(1.0, 6)] * 3), []
+    for depth in (0, 1, 4, 3):
+        binned = bins.of(x)
+        grown.append(grow_tree(binned, bins.packed(binned), rng.standard_normal(400), np.ones(400), bins, TreeRules(depth, 5), rng)[0])
+    trees = Trees.joined(grown, 3)
+    ends = np.repeat(trees.roots[None], 400, axis=0)
+    for i, row in enumerate(x):
+        for j in range(4):
+            while trees.nodes[ends[i, j], 0] >= 0:
+                feature, threshold, left, right = trees.nodes[ends[i, j], :4]
+                ends[i, j] = left if row[int(feature)] < threshold else right
+    assert np.array_equal(np.stack(list(trees.leaves(x)), axis=1), ends)
+    assert np.allclose(trees.predict(x), trees.nodes[ends, 4].sum(axis=1))
+    assert list(Trees.joined([], 3).predict(x)) == [0.0] * 400
+
+
 def test_shards_make_one_model(waves, monkeypatch):
     monkeypatch.setattr(bo, "ROWS_PER_SHARD", 500)
     model = bo.fit_rounds(waves, QUICK, node_means=True)
