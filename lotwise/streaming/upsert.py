@@ -7,9 +7,9 @@ state keeps every claimed key - including first posts later dropped for a
 missing make - because such a post still hides later copies of the vehicle.
 The result equals the cleaning job on the whole table for any batching.
 
-Every batch writes a new state version, then appends one row to a progress
-table.  A restart resumes after the last recorded batch; a batch that was
-written but not recorded is simply written again.
+Every batch writes only the posts that it adds, then appends one row to a progress
+table; the state is what all recorded batches added.  A restart resumes after the last
+recorded batch; a batch that was written but not recorded is simply written again.
 """
 
 from __future__ import annotations
@@ -34,13 +34,13 @@ def batch_first_posts(batch: DataFrame, rules: CleaningRules = DEFAULT_RULES) ->
     return g.select(*KEY_COLUMNS, *[F.col(f"first.{c}").alias(c) for c in ("scraped_at", *CLEAN_COLUMNS)])
 
 
-def merge_batch(state: DataFrame | None, batch: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """New state: the old one plus the batch's first posts whose key no earlier post claimed."""
+def new_posts(state: DataFrame | None, batch: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """What a batch adds to the state: its first posts whose key no earlier post claimed."""
     fresh = batch_first_posts(batch, rules)
     if state is None:
         return fresh
     cond = [fresh[c].eqNullSafe(state[c]) for c in KEY_COLUMNS]
-    return state.unionByName(fresh.join(state.select(*KEY_COLUMNS), cond, "left_anti"))
+    return fresh.join(state.select(*KEY_COLUMNS), cond, "left_anti")
 
 
 def listing_table(state: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
@@ -65,6 +65,14 @@ def batch_bounds(posts: DataFrame, batch_days: float = 1.0,
     return bounds
 
 
+def _in_force(done: list) -> list:
+    """The recorded batches, in order, without those whose interval a later one merged again."""
+    kept: list = []
+    for r in done:
+        kept = [k for k in kept if k["start"] < r["start"]] + [r]
+    return kept
+
+
 def run_upsert(spark: SparkSession, posts: DataFrame, out_dir: str, batch_days: float = 1.0,
                rules: CleaningRules = DEFAULT_RULES, max_batches: int | None = None) -> DataFrame:
     """Merges the posts batch by batch and returns the table.
@@ -75,7 +83,7 @@ def run_upsert(spark: SparkSession, posts: DataFrame, out_dir: str, batch_days:
 
     ``max_batches`` stops after that many new batches (a controlled stop).
     """
-    progress_dir = f"{out_dir}/progress"
+    progress_dir = f"{out_dir}/merged_batches"
     done = []
     try:
         done = sorted(spark.read.parquet(progress_dir).collect(), key=lambda r: r["batch_no"])  # one row per batch
@@ -83,18 +91,18 @@ def run_upsert(spark: SparkSession, posts: DataFrame, out_dir: str, batch_days:
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
     last = done[-1] if done else None
-    before = [r["batch_no"] for r in done if r["end"] <= last["start"]]
-    state = spark.read.parquet(f"{out_dir}/state/v={before[-1]}") if before else None
+    merged = [f"{out_dir}/added/batch={r['batch_no']}" for r in _in_force(done)[:-1]]
+    state = spark.read.parquet(*merged) if merged else None
     ran = -1 if last else 0  # the repeated interval is not a new batch
     for i, (lo, hi) in enumerate(batch_bounds(posts, batch_days, last and last["start"]), last["batch_no"] + 1 if last else 0):
         if max_batches is not None and ran >= max_batches:
             break
         batch = posts.filter((F.col("scraped_at") >= F.lit(lo)) & (F.col("scraped_at") < F.lit(hi)))
-        merged = merge_batch(state, batch, rules)
-        write_table(merged, f"{out_dir}/state/v={i}")
+        merged.append(f"{out_dir}/added/batch={i}")
+        write_table(new_posts(state, batch, rules), merged[-1])
         spark.createDataFrame([(i, lo, hi)], "batch_no int, start timestamp, `end` timestamp") \
              .write.mode("append").parquet(progress_dir)
-        state = spark.read.parquet(f"{out_dir}/state/v={i}")
+        state = spark.read.parquet(*merged)
         ran += 1
     if state is None:
         return spark.createDataFrame([], batch_first_posts(posts).schema).select(*UPSERT_COLUMNS)

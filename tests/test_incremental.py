@@ -33,6 +33,23 @@ def test_upsert_keeps_posts_that_arrive_in_the_last_interval_after_a_stop(spark,
     assert rows_of(run_upsert(spark, posts, out, batch_days=25.0)) == rows_of(clean_listings(posts))
 
 
+def test_upsert_writes_each_post_once(spark, data_root, tmp_path):
+    posts = read_posts(spark, table_path(f"{data_root}/sf0.001", "vehicle_posts"))
+    out = tmp_path / "once"
+    table = run_upsert(spark, posts, str(out), batch_days=5.0)
+    stored = [spark.read.parquet(str(p)).select("id") for p in out.glob("*/*=*")]
+    ids = [r.id for part in stored for r in part.collect()]
+    assert len(stored) > 3 and len(ids) == len(set(ids)) >= table.count()
+
+
+def test_upsert_stopped_twice_repeats_no_post(spark, data_root, tmp_path):
+    posts = read_posts(spark, table_path(f"{data_root}/sf0.001", "vehicle_posts"))
+    out = str(tmp_path / "twice")
+    for days, most in ((4.0, 2), (3.0, 2), (5.0, 1)):
+        run_upsert(spark, posts, out, batch_days=days, max_batches=most)
+    assert rows_of(run_upsert(spark, posts, out, batch_days=9.0)) == rows_of(clean_listings(posts))
+
+
 def test_stream_resumes_on_a_grown_table_without_counting_twice(spark, data_root, tmp_path):
     data_dir = f"{data_root}/sf0.001"
     posts = read_posts(spark, table_path(data_dir, "vehicle_posts"))
