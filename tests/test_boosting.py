@@ -154,3 +154,16 @@ def test_scorer_prices_the_same_after_loading(spark, tmp_path):
     assert all(r.pred_log is not None and math.isfinite(r.pred_log) and r.predicted_price == pytest.approx(math.expm1(r.pred_log)) for r in got)
     alone = PriceScorer.load(spark, str(tmp_path / "scorer")).score(new.where("id = 1003")).first()
     assert alone == next(r for r in got if r.id == 1003)
+
+
+def test_no_tree_is_applied_twice_while_fitting(waves, monkeypatch):
+    """Batches of rounds carry on from what earlier trees left over, and end at the same model."""
+    rules = bo.BoostingRules(max_rounds=40, patience=40, max_depth=2)
+    whole = bo.fit_rounds(waves, rules)
+    monkeypatch.setattr(bo, "ROUNDS_AT_ONCE", 10)
+    monkeypatch.setattr(bo, "ROUNDS_PER_CHECKPOINT", 20)
+    asked, joined = [], Trees.joined
+    monkeypatch.setattr(Trees, "joined", lambda grown, features: asked.append(len(grown)) or joined(grown, features))
+    parts = bo.fit_rounds(waves, rules)
+    assert asked == [10, 10, 10, 10, parts.rounds_used]
+    assert parts.losses == pytest.approx(whole.losses, rel=1e-9)
