@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import re
 import sys
+from collections import defaultdict
+from itertools import count, islice
 from types import ModuleType
 
 import numpy as np
@@ -33,13 +35,19 @@ class WordEncoder:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.letters = _byte_letters()
-        self._forget()
+        self.index: dict[str, int] = {}
+        self.starts, self.sizes, self.pool = (np.zeros(0, np.int64) for _ in range(3))
+        self._forget(0)
         # plain words may skip the normaliser if this tokenizer treats them alike
         self.direct = all(self._direct(w) == self._whole([w])[0] for w in _PROBES)
 
-    def _forget(self) -> None:
-        self.index: dict[str, int] = {}
-        self.starts, self.sizes, self.pool = (np.zeros(0, np.int64) for _ in range(3))
+    def _forget(self, kept: int) -> None:
+        """Keep the words learned first: frequent words come early."""
+        words = list(islice(self.index, kept))
+        # a word that is looked up for the first time gets the next number
+        self.index = defaultdict(count(len(words)).__next__, zip(words, range(len(words))))
+        self.starts, self.sizes = self.starts[:kept], self.sizes[:kept]
+        self.pool = self.pool[:self.sizes.sum()]
 
     def _whole(self, words: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
@@ -61,7 +69,6 @@ class WordEncoder:
         for i, x in zip(rest, self._whole([words[i] for i in rest])):
             ids[i] = x
         sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        self.index.update(zip(words, range(len(self.index), len(self.index) + len(words))))
         self.starts = np.append(self.starts, len(self.pool) + np.cumsum(sizes) - sizes)
         self.sizes = np.append(self.sizes, sizes)
         self.pool = np.append(self.pool, np.fromiter((t for x in ids for t in x), np.int64, int(sizes.sum())))
@@ -69,7 +76,7 @@ class WordEncoder:
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and text i's range ``first[i]:first[i + 1]``; a null text has none."""
         if len(self.index) > _MOST_WORDS:
-            self._forget()
+            self._forget(_MOST_WORDS // 2)
         words, counts = [], np.zeros(len(texts) + 1, np.int64)
         for i, text in enumerate(texts):
             text = text or ""
@@ -78,9 +85,9 @@ class WordEncoder:
             parts = re.split(r"[^\S\x1c-\x1f]+", text) if _CONTROL_GAPS.search(text) else text.split()
             words += parts
             counts[i + 1] = len(words)
-        if new := list(set(words) - self.index.keys()):
-            self._learn(new)
         at = np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
+        if new := len(self.index) - len(self.sizes):
+            self._learn(list(islice(reversed(self.index), new))[::-1])
         sizes = self.sizes[at]
         ends = np.concatenate(([0], np.cumsum(sizes)))
         source = np.repeat(self.starts[at] - ends[:-1], sizes) + np.arange(ends[-1])

@@ -137,6 +137,15 @@ def test_word_encoder_equals_the_tokenizer():
     assert [flat[a:b].tolist() for a, b in zip(first[:-1], first[1:])] == want
 
 
+def test_full_word_memory_keeps_the_first_words(monkeypatch):
+    monkeypatch.setattr(tokens, "_MOST_WORDS", 6)
+    encoder = tokens.WordEncoder(tokenizer_path())
+    for text in ("the old house by the sea", "a green door and two windows", "the old door was green"):
+        want = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert encoder.encode([text])[0].tolist() == want
+    assert list(encoder.index)[:3] == ["the", "old", "house"] and len(encoder.index) == len(encoder.sizes)
+
+
 @pytest.mark.parametrize("size", [1, 2, 5, 64, 1000])
 def test_slots_are_a_permutation(size):
     assert sorted(token_shards.slots(np.arange(size), size, key=3)) == list(range(size))
