@@ -1,5 +1,6 @@
 import math
 
+from lotwise.functions.text import distinct_mentions, lowered_text, mentions_any
 from lotwise.operators.clean import parse_posts
 from lotwise.operators.features import add_description_features, add_listing_features
 from rows import posts_frame
@@ -44,3 +45,13 @@ def test_description_word_bounds_and_counts(spark):
     assert [got[k]["desc_equip_count"] for k in sorted(texts)] == [0, 0, 2, 0, 1, 0, 0]
     assert got[4]["desc_len_log"] == 0.0
     assert math.isclose(got[6]["desc_len_log"], math.log1p(len("é-limited edition")))
+
+
+def test_word_bounds_are_only_checked_where_a_phrase_occurs(spark):
+    """Word bounds cost far more than a substring search, which rules out most texts."""
+    low = lowered_text("text")
+    df = spark.createDataFrame([("Leather seats",), ("leathers",), (None,)], "text string")
+    got = df.select(mentions_any(low, ["leather", "roof"]).alias("any"), distinct_mentions(low, ["leather", "seats"]).alias("n"))
+    assert [tuple(r) for r in got.collect()] == [(True, 2), (False, 0), (False, 0)]
+    for column in (mentions_any(low, ["leather", "roof"]), distinct_mentions(low, ["leather"])):
+        assert str(column).lower().index("contains") < str(column).lower().index("rlike")
