@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lotwise.operators import boosting as bo
 from lotwise.operators.explain import explain_predictions
 from lotwise.operators.price_scorer import PriceScorer
-from lotwise.operators.trees import Bins, TreeRules, Trees, grow_tree
+from lotwise.operators.trees import Bins, TreeRules, Trees, _reaching, grow_tree
 
 QUICK = bo.BoostingRules(rate=0.3, max_depth=3, min_rows_per_leaf=10, patience=3)
 
@@ -86,6 +86,30 @@ def test_rows_end_where_the_splits_lead_them():
     assert list(Trees.joined([], 3).predict(x)) == [0.0] * 400
 
 
+def test_rows_are_counted_by_few_cells():
+    """All indicators of a category, and features that go together, are one cell of a row, and sums stay exact."""
+    rng = np.random.default_rng(4)
+    kind, x = rng.integers(0, 20, 6000), rng.integers(0, 6, 6000)
+    features = np.column_stack([x, x > 3, *(kind == i for i in range(1, 20))]).astype(float)
+    bins = Bins([np.arange(1.0, 6), *[np.array([1.0])] * 20])
+    binned = bins.of(features)
+    packed = bins.packed(binned)
+    assert len(packed) <= 4 and sum(len(own.features) for own in packed) == 21
+    slot, target = rng.integers(0, 3, 6000), rng.integers(-9, 9, 6000).astype(float)
+    got = _reaching(packed, np.arange(6000), slot, None, target, 3, bins.size)
+    for i in range(3):
+        reach = (binned[:, bins.feature] >= bins.nth) & (slot == i)[:, None]
+        assert np.array_equal(got[i], [reach.sum(axis=0), target @ reach])
+
+
+def test_leaf_quantiles_are_values_of_the_leaf():
+    rng = np.random.default_rng(6)
+    values, leaf = rng.standard_normal(500), rng.integers(0, 7, 500)
+    for level in (0.05, 0.5, 0.95):
+        want = [np.sort(values[leaf == i])[max(math.ceil(level * (leaf == i).sum()), 1) - 1] for i in range(7)]
+        assert bo._leaf_quantiles(values, leaf, 7, level).tolist() == want
+
+
 def test_shards_make_one_model(waves, monkeypatch):
     monkeypatch.setattr(bo, "ROWS_PER_SHARD", 500)
     model = bo.fit_rounds(waves, QUICK, node_means=True)
