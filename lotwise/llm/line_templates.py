@@ -13,11 +13,13 @@ that recurs word for word, which two documents are enough for.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.llm.expressions import let
-from lotwise.llm.storage import stored
+from lotwise.llm.storage import passing_tables, stored
 
 DEPTH = 3  # leading tokens that a group of long lines shares
 LEAST_DOCUMENTS = 10  # that a short line or a template with variable fields recurs in
@@ -75,7 +77,7 @@ def _likeness() -> Column:
     return F.when(F.col("tokens") >= LONG_TOKENS, LONG_PERCENT).otherwise(SHORT_PERCENT)
 
 
-def general_templates(keyed: DataFrame, least_documents: int) -> DataFrame:
+def general_templates(keyed: DataFrame, least_documents: int, store: Callable[[DataFrame, str], DataFrame] = stored) -> DataFrame:
     """``group, fixed, general``: per busy group the majority token of each position, none where it is variable.
 
     A group is busy when enough lines of different wording meet there.  Each
@@ -85,7 +87,7 @@ def general_templates(keyed: DataFrame, least_documents: int) -> DataFrame:
     busy = (keyed.select(F.explode("groups").alias("group"), "template").groupBy("group")
             .agg(F.count(F.lit(1)).alias("all"), F.min("template").alias("low"), F.max("template").alias("high"))
             .where((F.col("all") >= least_documents) & (F.col("low") < F.col("high"))).select("group"))
-    different = (keyed.select(F.explode("groups").alias("group"), "tokens", "own").join(_small(stored(busy, "busy-groups")), "group")
+    different = (keyed.select(F.explode("groups").alias("group"), "tokens", "own").join(_small(store(busy, "busy-groups")), "group")
                  .distinct())
     places = (different.select("group", "tokens", F.posexplode(F.split("own", " ")).alias("place", "token"))
               .groupBy("group", "tokens", "place", "token").agg(F.count(F.lit(1)).alias("n"))
@@ -111,20 +113,22 @@ def drop_recurring_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     lines = template_lines(docs, doc_id, text)
     long = F.col("tokens") >= LONG_TOKENS
     fields = F.contains("own", F.lit("0"))  # masked digits
-    keyed = stored(lines.select("row", "doc", "line", "tokens", "own", F.xxhash64("own").alias("template"),
-                                line_groups(F.col("own"), F.col("tokens")).alias("groups"),
-                                F.when(long & fields, F.xxhash64("whole", F.lit("="))).alias("exact"),
-                                F.when(long & ~fields, long_documents).when(F.col("tokens") <= BRIEF_TOKENS, F.greatest(F.lit(least_documents), F.lit(BRIEF_DOCUMENTS)))
-                                .otherwise(least_documents).alias("least")), "lines")
-    general = _small(stored(general_templates(keyed, least_documents), "templates"))
-    agree = F.aggregate(F.transform(F.split("own", " "), lambda t, i: F.when(F.element_at("fixed", i) == t, 1).otherwise(0)),
-                        F.lit(0), lambda a, b: a + b)
-    merged = (keyed.select("row", "doc", "line", "tokens", "own", F.explode("groups").alias("group")).join(general, "group")
-              .where((agree >= LEAST_FIXED) & (agree * 100 >= F.col("tokens") * _likeness()))
-              .select("row", "doc", "line", F.col("general").alias("template"), F.lit(least_documents).alias("least")))
-    exact = keyed.where("exact is not null").select("row", "doc", "line", F.col("exact").alias("template"), F.lit(long_documents).alias("least"))
-    every = keyed.select("row", "doc", "line", "template", "least").union(exact).union(merged)
-    return _without_recurring(docs, stored(every, "line-templates"), doc_id, text)
+    with passing_tables(docs.sparkSession) as passing:
+        keyed = passing(lines.select("row", "doc", "line", "tokens", "own", F.xxhash64("own").alias("template"),
+                                    line_groups(F.col("own"), F.col("tokens")).alias("groups"),
+                                    F.when(long & fields, F.xxhash64("whole", F.lit("="))).alias("exact"),
+                                    F.when(long & ~fields, long_documents).when(F.col("tokens") <= BRIEF_TOKENS, F.greatest(F.lit(least_documents), F.lit(BRIEF_DOCUMENTS)))
+                                    .otherwise(least_documents).alias("least")), "lines")
+        general = _small(passing(general_templates(keyed, least_documents, passing), "templates"))
+        agree = F.aggregate(F.transform(F.split("own", " "), lambda t, i: F.when(F.element_at("fixed", i) == t, 1).otherwise(0)),
+                            F.lit(0), lambda a, b: a + b)
+        merged = (keyed.select("row", "doc", "line", "tokens", "own", F.explode("groups").alias("group")).join(general, "group")
+                  .where((agree >= LEAST_FIXED) & (agree * 100 >= F.col("tokens") * _likeness()))
+                  .select("row", "doc", "line", F.col("general").alias("template"), F.lit(least_documents).alias("least")))
+        exact = keyed.where("exact is not null").select("row", "doc", "line", F.col("exact").alias("template"), F.lit(long_documents).alias("least"))
+        every = keyed.select("row", "doc", "line", "template", "least").union(exact).union(merged)
+        every = stored(every, "line-templates")
+    return _without_recurring(docs, every, doc_id, text)
 
 
 def drop_repeated_long_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -2,6 +2,7 @@
 
 import re
 import string
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ import corpus_pipeline
 from pyspark.sql import functions as F
 
 from lotwise.llm import decontaminate, jaccard, line_templates, substrings
+from lotwise.session import shared_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 FOLD = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -115,6 +117,15 @@ def test_recurring_lines_stay_only_in_the_first_document(spark):
     assert out[20].text is None and out[21].text == ""
 
 
+def test_tables_of_lines_are_removed_once_templates_are_known(spark):
+    docs = spark.createDataFrame([(i, f"Posted by person {i} in News\nown line {i}") for i in range(12)], "doc_id long, text string")
+    shared = Path(shared_dir(spark))
+    before = set(shared.iterdir())
+    assert line_templates.drop_recurring_lines(docs).where("n_dropped > 0").count() == 11
+    left = sorted(p.name.rsplit("-", 1)[0] for p in set(shared.iterdir()) - before)
+    assert left == ["line-templates"]
+
+
 def test_long_lines_are_dropped_from_the_second_document_on(spark):
     long, dated, short = prose(70, 8), "On day 12 " + prose(71, 6), prose(72, 7)
     rows = [(i, "\n".join([prose(i + 80, 12), long, dated.replace("12", "13") if i == 3 else dated, short])) for i in (1, 2, 3)]
