@@ -27,6 +27,7 @@ SEQUENCE_TOKENS = 1024
 RECORDS_PER_SHARD = 8192
 ROUNDS = 6
 ID_TYPE = "<u2"  # two bytes hold ids below 65,536
+COMPRESSION_LEVEL = 2  # of sequences on their way to a shard; higher levels save little more
 
 
 def slots(index: np.ndarray, size: int, key: int) -> np.ndarray:
@@ -52,17 +53,16 @@ def _sequences(path: str, end_id: int, length: int):
     """Join the texts of a task into sequences; the last one is filled with the end id."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, task, count = worker_encoder(path), TaskContext.get().partitionId(), 0
-        ids, docs = np.empty(0, np.uint32), np.empty(0, np.int64)
+        ids, docs, codec = np.empty(0, np.uint32), np.empty(0, np.int64), pa.Codec("zstd", COMPRESSION_LEVEL)
 
         def rows(n: int) -> pa.RecordBatch:
             own = docs[:n * length].reshape(n, length)
-            # low bytes first, then high bytes: they compress better apart
-            planes = ids[:n * length].astype(ID_TYPE).view(np.uint8).reshape(n, length, 2).transpose(0, 2, 1)
-            parts = [pa.compress(r.tobytes(), "zstd", asbytes=True) for r in planes]
-            held = [r[np.flatnonzero(np.append(True, r[1:] != r[:-1]))].tolist() for r in own]
+            parts = [codec.compress(r.tobytes(), asbytes=True) for r in ids[:n * length].astype(ID_TYPE).reshape(n, length)]
+            begins = own != -1
+            begins[:, 1:] &= own[:, 1:] != own[:, :-1]
+            ends = np.append(0, np.cumsum(begins.sum(axis=1))).astype(np.int32)
             return pa.record_batch({"task": pa.array([task] * n, pa.int64()), "nth": pa.array(range(count, count + n), pa.int64()),
-                                    "doc_ids": pa.array([[d for d in h if d != -1] for h in held], pa.list_(pa.int64())),
-                                    "ids": pa.array(parts, pa.binary())})
+                                    "doc_ids": pa.ListArray.from_arrays(pa.array(ends), pa.array(own[begins])), "ids": pa.array(parts, pa.binary())})
 
         for batch in batches:
             texts, keys = batch.column(1).to_pylist(), batch.column(0).fill_null(-1).to_numpy()
@@ -105,8 +105,7 @@ def _write(folder: str, length: int, per_shard: int):
                     shard = at // per_shard
                     own = f"{root}/{uuid4().hex}.part"
                     out = fs.open_output_stream(own)
-                planes = np.frombuffer(pa.decompress(ids.as_buffer(), size, "zstd"), np.uint8)
-                record = planes.reshape(2, length).T.tobytes()
+                record = pa.decompress(ids.as_buffer(), size, "zstd", asbytes=True)
                 out.write(record)
                 sums.append(record)
             yield pa.record_batch({"slot": batch.column(0), "shard": slot // per_shard, "byte_offset": slot % per_shard * size,
